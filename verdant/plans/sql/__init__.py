@@ -17,7 +17,8 @@ _REF = re.compile(r"@([a-z_][a-z0-9_]*)")
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    """Query names with reference SQL (files starting with ``_`` are shared parts)."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def load(name: str) -> str:
