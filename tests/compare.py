@@ -25,8 +25,12 @@ def duck(scale_path: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
+    import datetime as dt
+
     if v is None:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
