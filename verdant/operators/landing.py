@@ -130,38 +130,49 @@ def flatten(parsed: DataFrame) -> DataFrame:
 CLEAN_COLUMNS = tuple(schemas.CLEAN_READING.fieldNames())
 
 
+def clean_distinct(distinct: DataFrame) -> DataFrame:
+    """Clean readings of responses already collapsed to one per fetch."""
+    return flatten(parse_bodies(distinct)).where("kept").select(*CLEAN_COLUMNS)
+
+
 def clean_readings(responses: DataFrame) -> DataFrame:
     """Valid, typed flat readings keyed by ``(poll_id, endpoint_id)``.
 
     An empty or all-bad landing batch gives an empty result of the same
     schema, never an error.
     """
-    flat = flatten(parse_bodies(distinct_responses(responses)))
-    return flat.where("kept").select(*CLEAN_COLUMNS)
+    return clean_distinct(distinct_responses(responses))
 
 
-def cleaning_counts(responses: DataFrame) -> DataFrame:
-    """Per poll: responses, payloads, skipped, cleaned, dropped and kept.
+FUNNEL_COLUMNS = ("responses", "payloads", "skipped", "cleaned", "dropped", "kept")
 
-    One aggregate over the flags of ``flatten``, so the funnel and
-    ``clean_readings`` can never disagree.
-    """
-    flat = flatten(parse_bodies(distinct_responses(responses)))
+
+def funnel_aggregates() -> list[Column]:
+    """The cleaning-funnel counts as aggregate expressions over ``flatten``."""
     payload, keys, kept = F.col("is_payload"), F.col("has_keys"), F.col("kept")
-    return flat.groupBy("poll_id").agg(
+    return [
         F.count(F.lit(1)).alias("responses"),
         F.count_if(payload).alias("payloads"),
         F.count_if(payload & ~keys).alias("skipped"),
         F.count_if(keys).alias("cleaned"),
         F.count_if(keys & ~kept).alias("dropped"),
         F.count_if(kept).alias("kept"),
-    )
+    ]
+
+
+def cleaning_counts(responses: DataFrame) -> DataFrame:
+    """Per poll: responses, payloads, skipped, cleaned, dropped and kept.
+
+    One aggregate over the flags of ``flatten``, so the funnel and
+    ``clean_readings`` can never disagree.
+    """
+    flat = flatten(parse_bodies(distinct_responses(responses)))
+    return flat.groupBy("poll_id").agg(*funnel_aggregates())
 
 
 def funnel_totals(counts: DataFrame) -> DataFrame:
     """The cleaning funnel summed over all polls (one row)."""
-    cols = ("responses", "payloads", "skipped", "cleaned", "dropped", "kept")
-    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in FUNNEL_COLUMNS])
 
 
 def rejected_payloads(responses: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ holds, strictly older than the archive's high-water mark.
 from __future__ import annotations
 
 import argparse
+import logging
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ READING_COLUMNS = schemas.READING.fieldNames()
 VALUE_COLUMNS = list(schemas.READING_VALUE_COLUMNS)
 PARTS = list(schemas.PARTITION_COLUMNS)
 
+LOG = logging.getLogger("verdant.archive")
+
 
 def _day(value) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -190,7 +193,7 @@ def retention_purge(spark: SparkSession, hot_root: str, archive_root: str) -> Da
     use_utc(spark)
     with store_lock(spark, hot_root):
         survivors, deleted = purge_archived(spark, hot_root, archive_root)
-    print(f"purged hot readings: {deleted.count()}")
+    LOG.info("purged hot readings: %d", deleted.count())
     return survivors
 
 
