@@ -47,21 +47,22 @@ def _with_parts(rows: DataFrame, ts: str) -> DataFrame:
 
 
 def merge_days(hot: DataFrame, archived: DataFrame, days: DataFrame) -> DataFrame:
-    """The archive content of ``days``: archived and hot rows, one per id, hot winning.
+    """The archive content of ``days``: each day's archived and hot rows, one
+    row per id within the day, the hot row winning.
 
-    ``days`` holds ``year, month, day`` (one row per day, a calendar-sized
-    table); joining the archive on its partition columns lets Spark prune
-    every other partition.
+    An archived row belongs to the day of its partition, a hot row to the
+    date of its reading time. ``days`` holds ``year, month, day`` (one row
+    per day, a calendar-sized table); joining the archive on its partition
+    columns lets Spark prune every other partition.
     """
     day_keys = F.broadcast(days.select(*PARTS).distinct())
-    old = archived.join(day_keys, PARTS, "left_semi").select(*READING_COLUMNS, F.lit(1).alias("_src"))
+    old = archived.join(day_keys, PARTS, "left_semi").select(*READING_COLUMNS, *PARTS, F.lit(1).alias("_src"))
     new = _with_parts(hot.where(F.col("reading_taken").isNotNull()), "reading_taken").join(
         day_keys, PARTS, "left_semi"
-    ).select(*READING_COLUMNS, F.lit(0).alias("_src"))
+    ).select(*READING_COLUMNS, *PARTS, F.lit(0).alias("_src"))
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    merged = old.unionByName(new).groupBy("id").agg(F.min_by(values, F.col("_src")).alias("_v"))
-    rows = merged.select("id", *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS])
-    return _with_parts(rows, "reading_taken")
+    merged = old.unionByName(new).groupBy(*PARTS, "id").agg(F.min_by(values, F.col("_src")).alias("_v"))
+    return merged.select("id", *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS], *PARTS)
 
 
 def _stage(df: DataFrame, purpose: str) -> DataFrame:
