@@ -38,8 +38,14 @@ _V = "_v"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``(poll_id, endpoint_id)``; landed copies are identical."""
-    return responses.dropDuplicates(["poll_id", "endpoint_id"])
+    """One row per ``(poll_id, endpoint_id)``.
+
+    Landed copies of a fetch are identical rows, so a whole-row distinct
+    collapses them. It plans as a hash aggregate keyed on the row; keeping
+    one row per key with ``dropDuplicates`` would instead sort every body
+    twice to pick a first value.
+    """
+    return responses.distinct()
 
 
 def _number(path: str) -> Column:

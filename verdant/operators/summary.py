@@ -52,7 +52,10 @@ def daily_summary(readings: DataFrame, dedupe_ids: bool = True) -> DataFrame:
             F.avg("soil_moisture").alias("mean_soil_moisture"),
             F.avg("soil_temperature").alias("mean_soil_temperature"),
             F.min_by("reading_taken", "id").alias("date"),
-            F.count_distinct(F.when(F.to_date(lw) == F.col("_day"), lw)).alias("watering_count"),
+            # A day's distinct waterings form a small set that merges
+            # partially; a distinct count would expand and shuffle the rows
+            # once more.
+            F.size(F.collect_set(F.when(F.to_date(lw) == F.col("_day"), lw))).cast("long").alias("watering_count"),
             F.max(lw).alias("most_recent"),
         )
         .select(*SUMMARY_COLUMNS)
