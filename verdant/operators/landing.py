@@ -10,7 +10,7 @@ which no single sensor can skew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant import schemas
@@ -22,6 +22,7 @@ from verdant.functions import (
     key_present,
     scientific_name_of,
 )
+from verdant.operators.sequence import global_position, with_forward_fill
 
 REQUIRED_KEYS = ("plant_id", "temperature", "soil_moisture", "recording_taken")
 
@@ -233,20 +234,29 @@ def miss_run_cutoff(classified: DataFrame, n: int = 5) -> DataFrame:
 
     A sweep polls endpoints in ascending id order and stops once ``n`` misses
     in a row have been seen; a success resets the run. ``stop_endpoint_id``
-    is where the run reached ``n`` (null if it never did). A poll spans at
-    most one row per sensor, so the per-poll window is bounded by the number
-    of sensors.
+    is where the run reached ``n`` (null if it never did).
+
+    A poll may hold a large share of all responses, so no per-poll window
+    is used: every response gets its global position in (poll, endpoint)
+    order, the position of the last success at or before it is carried
+    forward within its poll by the range-partitioned scan, and a miss's run
+    length is the distance to that success (or to the poll's start).
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    by_poll = Window.partitionBy("poll_id").orderBy("endpoint_id")
-    last_n = by_poll.rowsBetween(-(n - 1), 0)
-    misses = F.sum(F.col("is_miss").cast("int")).over(last_n)
-    run_hit = F.when(misses >= n, F.col("endpoint_id"))
-    stops = classified.select("poll_id", "endpoint_id", "is_miss", run_hit.alias("_hit"))
-    stop = F.min("_hit").over(Window.partitionBy("poll_id"))
+    rows = classified.select("poll_id", "endpoint_id", "is_miss")
+    ranked = global_position(rows, [F.col("poll_id").asc(), F.col("endpoint_id").asc()], name="_rank")
+    filled = with_forward_fill(
+        ranked.withColumn("_success_rank", F.when(~F.col("is_miss"), F.col("_rank"))),
+        "poll_id", ["endpoint_id"], ["_success_rank"],
+    )
+    starts = ranked.groupBy("poll_id").agg((F.min("_rank") - 1).alias("_start"))
+    run = F.col("_rank") - F.coalesce(F.col("last__success_rank"), F.col("_start"))
+    hits = filled.join(starts, "poll_id").where(F.col("is_miss") & (run >= n))
+    stops = hits.groupBy("poll_id").agg(F.min("endpoint_id").alias("stop_endpoint_id"))
+    successes = rows.where(~F.col("is_miss"))
     return (
-        stops.withColumn("stop_endpoint_id", stop)
-        .where(~F.col("is_miss") & (F.col("stop_endpoint_id").isNull() | (F.col("endpoint_id") < F.col("stop_endpoint_id"))))
+        successes.join(stops, "poll_id", "left")
+        .where(F.col("stop_endpoint_id").isNull() | (F.col("endpoint_id") < F.col("stop_endpoint_id")))
         .select("poll_id", "endpoint_id", "stop_endpoint_id")
     )
