@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.operators.sequence import global_position, with_ewma, with_forward_fill, with_previous
+from verdant.operators.sequence import global_position, range_sorted, with_ewma, with_forward_fill, with_previous
 
 
 @pytest.fixture()
@@ -90,3 +90,10 @@ def test_global_position_is_dense(spark):
     assert got["position"].tolist() == list(range(1, len(rows) + 1))
     pdf = pd.DataFrame(rows, columns=["id", "k", "t", "v"]).sort_values(["t", "id"])
     assert got["id"].tolist() == pdf["id"].tolist()
+
+
+def test_hot_key_is_spread_over_ranges(spark):
+    # Every row shares one key: a per-key window would put them all in one task.
+    df = spark.range(0, 20000).select(F.lit(1).alias("k"), F.col("id").alias("t"))
+    ranged = range_sorted(df, [F.col("k").asc(), F.col("t").asc()], num_partitions=8)
+    assert ranged.select("_part").distinct().count() == 8
