@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 Each ``<name>.sql`` computes the result of the query of that name over the
 store tables registered as views under their table names. The tests run
@@ -17,7 +17,7 @@ _REF = re.compile(r"@([a-z_][a-z0-9_]*)")
 
 
 def names() -> list[str]:
-    """Query names with reference SQL (files starting with ``_`` are shared parts)."""
+    """Query names with expected-result SQL (files starting with ``_`` are shared parts)."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
