@@ -88,7 +88,7 @@ def response_classify(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten(parsed: DataFrame) -> DataFrame:
+def flatten(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The 15 reading columns plus the cleaning flags, for every response.
 
     Flags: ``is_payload`` (status 200 with an object body), ``has_keys``
@@ -106,6 +106,7 @@ def flatten(parsed: DataFrame) -> DataFrame:
     for key in REQUIRED_KEYS:
         has_keys = has_keys & key_present(v, key)
     flat = parsed.select(
+        *extra,
         "poll_id",
         "endpoint_id",
         "status",
@@ -136,9 +137,15 @@ def flatten(parsed: DataFrame) -> DataFrame:
 CLEAN_COLUMNS = tuple(schemas.CLEAN_READING.fieldNames())
 
 
-def clean_rows(responses: DataFrame) -> DataFrame:
-    """Clean readings of every given row (copies collapsed by the caller)."""
-    return flatten(parse_bodies(responses)).where("kept").select(*CLEAN_COLUMNS)
+def clean_rows(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean readings of every given row (copies collapsed by the caller),
+    carrying the ``extra`` columns of ``responses`` along."""
+    return flatten(parse_bodies(responses), extra).where("kept").select(*extra, *CLEAN_COLUMNS)
+
+
+def reading_time(parsed: DataFrame) -> Column:
+    """The payload's reading time, as ``clean_rows`` reads it (needs ``parse_bodies``)."""
+    return coerce_timestamp(json_text(F.col(_V), "recording_taken"))
 
 
 def clean_readings(responses: DataFrame) -> DataFrame:
