@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import line_dedup, quality, sharding, simhash
+from verdant.llm import line_dedup, packing, quality, sharding, simhash
 from verdant.llm.text import whole_text
 
 
@@ -48,3 +48,10 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     groups = simhash.near_duplicate_groups(_documents(spark, root))
     return groups.select("doc_id", simhash.as_hex("fingerprint").alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each tokenised piece of each document lies in training sequences of 1024 tokens."""
+    pieces = packing.token_pieces(_documents(spark, root).select("doc_id", "text"), with_ids=False)
+    return packing.pack(pieces.checkpoint(), by=["doc_id"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
