@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import line_dedup, packing, quality, sharding, simhash
+from verdant.llm import fingerprints, line_dedup, packing, quality, sharding, simhash
 from verdant.llm.text import whole_text
 
 
@@ -55,3 +55,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.token_pieces(_documents(spark, root).select("doc_id", "text"), with_ids=False)
     return packing.pack(pieces.checkpoint(), by=["doc_id"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document and of its edited copy, and their likeness."""
+    return fingerprints.fingerprint_edits(_documents(spark, root))
