@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import fingerprints, line_dedup, packing, quality, sharding, simhash
+from verdant.llm import fingerprints, line_dedup, lm_scoring, packing, quality, sharding, simhash
 from verdant.llm.text import whole_text
 
 
@@ -60,3 +60,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of each document and of its edited copy, and their likeness."""
     return fingerprints.fingerprint_edits(_documents(spark, root))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document; the fifth whose id has remainder 1 by its checksum teaches nothing."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return lm_scoring.score_texts(_documents(spark, root), ~held_out).select(
+        "doc_id", (~F.col("trains")).alias("held_out"), F.col("n_tokens"), F.col("n_known"), F.col("train_tokens"),
+        "base_score", "score")
