@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import fingerprints, line_dedup, lm_scoring, packing, quality, sharding, simhash
+from verdant.llm import fingerprints, line_dedup, lm_scoring, packing, pieces, quality, sharding, simhash
 from verdant.llm.text import whole_text
 
 
@@ -68,3 +68,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return lm_scoring.score_texts(_documents(spark, root), ~held_out).select(
         "doc_id", (~F.col("trains")).alias("held_out"), F.col("n_tokens"), F.col("n_known"), F.col("train_tokens"),
         "base_score", "score")
+
+
+def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, of the spans they cover and of what they decode to."""
+    return pieces.with_piece_digests(_documents(spark, root).select("doc_id", "text")).drop("text")
