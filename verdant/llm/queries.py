@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import fingerprints, line_dedup, lm_scoring, packing, pieces, quality, sharding, simhash
+from verdant.llm import (
+    fingerprints,
+    line_dedup,
+    lm_scoring,
+    packing,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from verdant.llm.text import whole_text
 
 
@@ -73,3 +83,12 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, of the spans they cover and of what they decode to."""
     return pieces.with_piece_digests(_documents(spark, root).select("doc_id", "text")).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document; labels of the quarter whose id has remainder 2 by its checksum teach nothing."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = _documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(documents, labels.where(~held_out)))
+    return toxicity.with_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
