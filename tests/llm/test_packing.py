@@ -30,7 +30,7 @@ def test_each_piece_goes_where_the_squares_are_fewest():
 
 def test_round_trip_of_odd_texts(spark, odd_documents, odd_texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    packed = pack(token_pieces(odd_documents), by=["doc_id"])
+    packed = pack(token_pieces(odd_documents), by=["doc_id"], blocks=3)
     assert packed.columns[:-7] == [c for c in odd_documents.columns if c != "text"]
     documents, sequences = defaultdict(dict), defaultdict(list)
     for r in packed.collect():

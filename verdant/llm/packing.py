@@ -4,8 +4,8 @@ Each piece goes where the sum over all gaps of (number of open sequences with th
 smallest, a new sequence being one of the choices. That keeps many different gaps open, so that most later pieces find one that
 fits. A document longer than a sequence is cut; all of its pieces but the first fill a sequence each, and only the first needs a place.
 
-Pieces are dealt to blocks of about ``BLOCK_PIECES`` by a hash of their document, and each block is packed on its own.
-What a piece carries along (its token ids, or only their checksum) is up to the caller.
+Documents are dealt to blocks by a hash, and each block is packed on its own. What a piece carries along (its token ids, or
+only their checksum) is up to the caller, who makes the blocks smaller for wider rows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from verdant.llm.text import rows_apart, whole_text
 
 LENGTH = 1024
 END = 2
-BLOCK_PIECES = 200_000
+#: Documents packed together when rows are narrow, and when they carry their token ids.
+BLOCK_DOCUMENTS = 100_000
+BLOCK_DOCUMENTS_WITH_IDS = 10_000
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,14 +110,18 @@ class SumOfSquares:
         return sequence, self.length - gap
 
 
-def pack(pieces: DataFrame, by: list[str], length: int = LENGTH) -> DataFrame:
+def blocks_for(documents: DataFrame, with_ids: bool) -> int:
+    """How many blocks to pack ``documents`` in, from their number alone (nothing is tokenised for it)."""
+    return max(1, -(-documents.count() // (BLOCK_DOCUMENTS_WITH_IDS if with_ids else BLOCK_DOCUMENTS)))
+
+
+def pack(pieces: DataFrame, by: list[str], blocks: int = 1, length: int = LENGTH) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` for their column ``length``.
 
-    ``by`` names the columns that tell documents apart. Offsets in a sequence are gapless from 0. Pieces are
+    ``by`` names the columns that tell documents apart; ``blocks_for`` tells how many blocks suit them. Offsets in a sequence are gapless from 0. Pieces are
     placed in a fixed random order, which wastes less under this rule than placing large ones first. An empty table gives an empty table.
     """
     rows = pieces.drop("sequence_id", "offset")
-    blocks = max(1, -(-pieces.count() // BLOCK_PIECES))
     block = F.pmod(F.xxhash64(*by), F.lit(blocks)).cast("int")
     schema = T.StructType([*rows.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])

@@ -20,11 +20,11 @@ from verdant.llm import (
     simhash,
     toxicity,
 )
-from verdant.llm.text import whole_text
+from verdant.llm.text import use_text_batches, whole_text
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/documents.parquet")
+    return use_text_batches(spark).read.parquet(f"{root}/documents.parquet")
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +62,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each tokenised piece of each document lies in training sequences of 1024 tokens."""
-    pieces = packing.token_pieces(_documents(spark, root).select("doc_id", "text"), with_ids=False)
-    return packing.pack(pieces.checkpoint(), by=["doc_id"]).select(
+    documents = _documents(spark, root).select("doc_id", "text")
+    cut = packing.token_pieces(documents, with_ids=False)
+    return packing.pack(cut, by=["doc_id"], blocks=packing.blocks_for(documents, with_ids=False)).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

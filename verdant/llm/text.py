@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The characters that separate words: space and the ASCII controls 9 to 13.
@@ -13,6 +13,16 @@ SPACES = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+#: Rows handed to Python at once; documents are much longer than the rows that the default is made for.
+BATCH_ROWS = 1000
+
+
+def use_text_batches(spark: SparkSession) -> SparkSession:
+    """Keep the texts that a Python worker holds at once to a few megabytes."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return spark
+
+
 def whole_text(column: str | Column) -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
