@@ -6,12 +6,10 @@ from verdant.functions.expressions import (
     coerce_number,
     coerce_timestamp,
     date_parts,
-    json_number,
     json_text,
     key_present,
     label_to_id,
     ntz_literal,
-    null_safe_equal_all,
     plant_label,
     scientific_name_of,
     second_floor,
@@ -23,12 +21,10 @@ __all__ = [
     "coerce_number",
     "coerce_timestamp",
     "date_parts",
-    "json_number",
     "json_text",
     "key_present",
     "label_to_id",
     "ntz_literal",
-    "null_safe_equal_all",
     "plant_label",
     "scientific_name_of",
     "second_floor",

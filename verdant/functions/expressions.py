@@ -8,8 +8,6 @@ JSON ``null`` and tolerates shapes that vary from sensor to sensor.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +16,10 @@ from pyspark.sql import functions as F
 # own parser would also accept words such as 'yesterday' or a bare date.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
+# A decimal number with an optional exponent, or infinity. Spark's cast would also
+# accept type suffixes and hexadecimal floats, as in '7f' or '0x1p3'.
+NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))\s*$"
+
 
 def _path(path: str) -> str:
     return "$." + path if not path.startswith("$") else path
@@ -34,23 +36,9 @@ def json_text(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(node) == F.lit("STRING"), node.cast("string"))
 
 
-def json_number(v: Column, path: str) -> Column:
-    """Number at ``path``: a JSON number, or text that reads as one.
-
-    Booleans, objects, arrays and unparseable text give null, and so does
-    NaN. Infinity stays, as a valid (if implausible) measure.
-    """
-    node = F.try_variant_get(v, _path(path), "variant")
-    kind = F.schema_of_variant(node)
-    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    text = F.when(numeric | (kind == F.lit("STRING")), node.cast("string"))
-    return coerce_number(text)
-
-
 def coerce_number(c: Column) -> Column:
-    """Text to double, null on failure; NaN counts as missing."""
-    d = c.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Text that spells a number, or infinity, to double; anything else, and NaN, is null."""
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
 def coerce_integral(c: Column) -> Column:
@@ -68,9 +56,7 @@ def coerce_timestamp(c: Column) -> Column:
     row). An offset is applied and the instant is stored as UTC wall time;
     a value with no zone is taken as UTC. Requires a UTC session.
     """
-    trimmed = F.trim(c)
-    ok = trimmed.rlike(ISO_DATETIME)
-    return F.when(ok, F.try_to_timestamp(trimmed)).cast("timestamp_ntz")
+    return F.when(c.rlike(ISO_DATETIME), F.try_to_timestamp(c)).cast("timestamp_ntz")
 
 
 def scientific_name_of(v: Column, path: str = "scientific_name") -> Column:
@@ -116,11 +102,6 @@ def label_to_id(label: Column) -> Column:
     return F.substring_index(label, "-", 1).try_cast("long")
 
 
-def null_safe_equal_all(left, right, columns) -> Column:
-    """Conjunction of ``left[c] <=> right[c]`` over ``columns``."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a datetime, date or ISO text.
 

@@ -48,6 +48,11 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["poll_id", "endpoint_id"])
 
 
+def distinct_answers(responses: DataFrame) -> DataFrame:
+    """Distinct status-200 responses: copies are identical, so the scan can drop all others first."""
+    return distinct_responses(responses.where(F.col("status") == 200))
+
+
 def _number(path: str) -> Column:
     """A JSON number, or text reading as one; NaN and anything else give null."""
     return coerce_number(F.try_variant_get(F.col(_V), "$." + path, "string"))
@@ -83,9 +88,8 @@ def classify(parsed: DataFrame) -> DataFrame:
 
 def response_classify(responses: DataFrame) -> DataFrame:
     """``poll_id, endpoint_id, status, error, is_miss`` per distinct response."""
-    return classify(parse_bodies(distinct_responses(responses))).select(
-        "poll_id", "endpoint_id", "status", "error", "is_miss"
-    )
+    flags = classify(parse_bodies(responses)).select("poll_id", "endpoint_id", "status", "error", "is_miss")
+    return distinct_responses(flags)
 
 
 def flatten(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -154,7 +158,7 @@ def clean_readings(responses: DataFrame) -> DataFrame:
     An empty or all-bad landing batch gives an empty result of the same
     schema, never an error.
     """
-    return clean_rows(distinct_responses(responses))
+    return clean_rows(distinct_answers(responses))
 
 
 FUNNEL_COLUMNS = ("responses", "payloads", "skipped", "cleaned", "dropped", "kept")
@@ -179,8 +183,8 @@ def cleaning_counts(responses: DataFrame) -> DataFrame:
     One aggregate over the flags of ``flatten``, so the funnel and
     ``clean_readings`` can never disagree.
     """
-    flat = flatten(parse_bodies(distinct_responses(responses)))
-    return flat.groupBy("poll_id").agg(*funnel_aggregates())
+    flags = flatten(parse_bodies(responses)).select("poll_id", "endpoint_id", "is_payload", "has_keys", "kept")
+    return distinct_responses(flags).groupBy("poll_id").agg(*funnel_aggregates())
 
 
 def funnel_totals(counts: DataFrame) -> DataFrame:
@@ -195,7 +199,7 @@ def rejected_payloads(responses: DataFrame) -> DataFrame:
     ``bad_moisture`` and ``bad_temperature``. The raw body is kept for
     inspection.
     """
-    flat = flatten(parse_bodies(distinct_responses(responses)))
+    flat = flatten(parse_bodies(distinct_answers(responses)))
     reason = (
         F.when(~F.col("is_payload"), F.lit("invalid_json"))
         .when(F.col("is_error_object"), F.lit("error_object"))
@@ -209,7 +213,7 @@ def rejected_payloads(responses: DataFrame) -> DataFrame:
 
 def sensor_id_mismatch(responses: DataFrame) -> DataFrame:
     """Payloads whose own integral ``plant_id`` differs from the endpoint id."""
-    parsed = parse_bodies(distinct_responses(responses)).where((F.col("status") == 200) & F.col("is_object"))
+    parsed = parse_bodies(distinct_answers(responses)).where("is_object")
     payload_id = coerce_integral(F.try_variant_get(F.col(_V), "$.plant_id", "string"))
     return (
         parsed.select("poll_id", "endpoint_id", payload_id.alias("payload_plant_id"))
@@ -219,7 +223,8 @@ def sensor_id_mismatch(responses: DataFrame) -> DataFrame:
 
 def endpoint_availability(responses: DataFrame) -> DataFrame:
     """Per endpoint: polls, successes, not-found, failures, rate, last success."""
-    classified = classify(parse_bodies(distinct_responses(responses)))
+    classified = distinct_responses(classify(parse_bodies(responses)).select(
+        "poll_id", "endpoint_id", "fetched_at", "error", "is_miss"))
     success = ~F.col("is_miss")
     return (
         classified.groupBy("endpoint_id")
@@ -260,7 +265,7 @@ def miss_run_cutoff(classified: DataFrame, n: int = 5) -> DataFrame:
     run = F.col("_rank") - F.coalesce(F.col("last__success_rank"), F.col("_start"))
     hits = filled.join(starts, "poll_id").where(F.col("is_miss") & (run >= n))
     stops = hits.groupBy("poll_id").agg(F.min("endpoint_id").alias("stop_endpoint_id"))
-    successes = rows.where(~F.col("is_miss"))
+    successes = ranked.where(~F.col("is_miss")).select("poll_id", "endpoint_id")
     return (
         successes.join(stops, "poll_id", "left")
         .where(F.col("stop_endpoint_id").isNull() | (F.col("endpoint_id") < F.col("stop_endpoint_id")))

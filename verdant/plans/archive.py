@@ -15,7 +15,7 @@ import argparse
 import logging
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant import schemas
@@ -24,7 +24,14 @@ from verdant.operators.archive import archive_high_water
 from verdant.operators.summary import daily_summary
 from verdant.plans import SAMPLE_AS_OF
 from verdant.session import use_utc, work_path
-from verdant.sinks.store import overwrite_partitions, path_exists, replace_table, store_lock
+from verdant.sinks.store import (
+    overwrite_partitions,
+    path_exists,
+    recover_table,
+    remember_last_id,
+    replace_table,
+    store_lock,
+)
 from verdant.sources.store import read_archive, read_table, table_path
 
 READING_COLUMNS = schemas.READING.fieldNames()
@@ -46,20 +53,31 @@ def _with_parts(rows: DataFrame, ts: str) -> DataFrame:
     return rows.select("*", *date_parts(F.col(ts)))
 
 
+def in_days(days: DataFrame) -> Column:
+    """Condition on ``year, month, day`` that holds for the rows of ``days`` (calendar-sized).
+
+    The days stand in it as literals, so a scan of the archive reads their partitions only.
+    """
+    months: dict[tuple[int, int], set[int]] = {}
+    for year, month, day in days.select(*PARTS).distinct().collect():
+        months.setdefault((year, month), set()).add(day)
+    found = F.lit(False)
+    for (year, month), numbers in sorted(months.items()):
+        found = found | ((F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(sorted(numbers)))
+    return found
+
+
 def merge_days(hot: DataFrame, archived: DataFrame, days: DataFrame) -> DataFrame:
     """The archive content of ``days``: each day's archived and hot rows, one
     row per id within the day, the hot row winning.
 
     An archived row belongs to the day of its partition, a hot row to the
-    date of its reading time. ``days`` holds ``year, month, day`` (one row
-    per day, a calendar-sized table); joining the archive on its partition
-    columns lets Spark prune every other partition.
+    date of its reading time. ``days`` holds ``year, month, day``, one row
+    per day; no other partition of the archive is read.
     """
-    day_keys = F.broadcast(days.select(*PARTS).distinct())
-    old = archived.join(day_keys, PARTS, "left_semi").select(*READING_COLUMNS, *PARTS, F.lit(1).alias("_src"))
-    new = _with_parts(hot.where(F.col("reading_taken").isNotNull()), "reading_taken").join(
-        day_keys, PARTS, "left_semi"
-    ).select(*READING_COLUMNS, *PARTS, F.lit(0).alias("_src"))
+    wanted = in_days(days)
+    old = archived.where(wanted).select(*READING_COLUMNS, *PARTS, F.lit(1).alias("_src"))
+    new = _with_parts(hot.where(F.col("reading_taken").isNotNull()), "reading_taken").where(wanted).select(*READING_COLUMNS, *PARTS, F.lit(0).alias("_src"))
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     merged = old.unionByName(new).groupBy(*PARTS, "id").agg(F.min_by(values, F.col("_src")).alias("_v"))
     return merged.select("id", *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS], *PARTS)
@@ -137,26 +155,32 @@ def dimension_snapshot(spark: SparkSession, root: str, snapshot_root: str | None
 
 
 def register_archive(spark: SparkSession, location: str, table: str = "archived_reading",
-                     schema=schemas.ARCHIVED_READING) -> DataFrame:
+                     schema=schemas.ARCHIVED_READING, database: str | None = None) -> DataFrame:
     """Register the day-partitioned folder as a catalog table and discover partitions.
 
+    An external table of that name (in ``database``, by default the current one) is pointed to the folder. A managed table
+    is left alone and reported as an error, as dropping it would delete its data.
+
     Returns one row per partition with the row count a query of the
     registered table returns for it.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    if spark.catalog.tableExists(table):
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").where("col_name = 'Location'").first()
-        if current is None or current["data_type"].rstrip("/") != location.rstrip("/").replace("file://", ""):
-            # An external table: dropping it forgets the metadata, not the files.
-            spark.sql(f"DROP TABLE `{table}`")
+    name = f"`{database}`.`{table}`" if database else f"`{table}`"
+    if spark.catalog.tableExists(name):
+        details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if details.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; register the archive in another database")
+        if details.get("Location", "").removeprefix("file:").rstrip("/") != location.removeprefix("file:").rstrip("/"):
+            # Dropping an external table forgets the metadata, not the files.
+            spark.sql(f"DROP TABLE {name}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{table}` ({columns}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTS)}) LOCATION '{location}'"
     )
-    spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
     return (
-        spark.table(table)
+        spark.table(name)
         .groupBy(*PARTS)
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(table).alias("table_name"), *PARTS, "rows")
@@ -175,16 +199,16 @@ def purge_archived(spark: SparkSession, hot_root: str, archive_root: str) -> tup
     hot = read_table(spark, hot_root, "reading")
     archived = read_archive(spark, archive_root)
     mark = archive_high_water(archived).select("high_water")
-    archived_ids = archived.select("id").distinct()
     doomed = (
         hot.where(F.col("reading_taken").isNotNull())
-        .join(archived_ids, "id", "left_semi")
+        .join(archived.select("id"), "id", "left_semi")
         .crossJoin(F.broadcast(mark))
         .where(F.col("reading_taken") < F.col("high_water"))
         .select(*READING_COLUMNS)
     )
     deleted = _stage(doomed, "purged")
     survivors = hot.join(deleted.select("id"), "id", "left_anti")
+    remember_last_id(hot, hot_root, "reading")
     replace_table(survivors, hot_path)
     return read_table(spark, hot_root, "reading"), deleted
 
@@ -193,6 +217,7 @@ def retention_purge(spark: SparkSession, hot_root: str, archive_root: str) -> Da
     """Purge archived hot readings (holding the writer lock); return the table after it."""
     use_utc(spark)
     with store_lock(spark, hot_root):
+        recover_table(spark, table_path(hot_root, "reading"))
         survivors, deleted = purge_archived(spark, hot_root, archive_root)
     LOG.info("purged hot readings: %d", deleted.count())
     return survivors
@@ -210,30 +235,35 @@ def rearchive_day(spark: SparkSession, hot_root: str, archive_root: str, day="20
     )
 
 
-def archive_job(spark: SparkSession, store_root: str, archive_root: str, as_of=SAMPLE_AS_OF) -> DataFrame:
+def archive_job(spark: SparkSession, store_root: str, archive_root: str, as_of=SAMPLE_AS_OF,
+                database: str | None = None) -> DataFrame:
     """The nightly job: archive closed days, summaries and snapshots, register, purge.
 
     A day before the date of ``as_of`` is written when a hot reading of that
     day is missing from the archive. The purge runs only after every write
-    has succeeded. Returns one row per day written or purged.
+    has succeeded. The archive's tables are registered in ``database``.
+    Returns one row per day written or purged.
     """
+    if store_root.rstrip("/") == archive_root.rstrip("/"):
+        raise ValueError("the archive needs a folder of its own: its snapshots would replace the store's tables")
     use_utc(spark)
     cutoff = _day(as_of)
     archive_path = table_path(archive_root, "archived_reading")
     summary_path = table_path(archive_root, "summary")
     with store_lock(spark, store_root):
+        recover_table(spark, table_path(store_root, "reading"))
         hot = read_table(spark, store_root, "reading")
-        archived = read_archive(spark, archive_root)
-        pending = (
-            hot.where(F.col("reading_taken").isNotNull() & (F.to_date("reading_taken") < F.lit(cutoff)))
-            .join(archived.select("id"), "id", "left_anti")
-        )
-        days = _stage(_with_parts(pending, "reading_taken").select(*PARTS).distinct(), "archive-plan")
+        closed = _with_parts(
+            hot.where(F.col("reading_taken").isNotNull() & (F.to_date("reading_taken") < F.lit(cutoff))), "reading_taken")
+        # A reading is archived under its own day, so only the days in question are looked at.
+        archived = read_archive(spark, archive_root).where(in_days(closed))
+        pending = closed.join(archived.select("id"), "id", "left_anti")
+        days = _stage(pending.select(*PARTS).distinct(), "archive-plan")
         staged = write_days(hot, archive_path, days)
         summaries = write_summaries(staged, summary_path)
         dimension_snapshot(spark, store_root, archive_root)
-        register_archive(spark, archive_path, "archived_reading")
-        register_archive(spark, summary_path, "summary", schemas.ARCHIVED_SUMMARY)
+        register_archive(spark, archive_path, "archived_reading", database=database)
+        register_archive(spark, summary_path, "summary", schemas.ARCHIVED_SUMMARY, database)
         _, deleted = purge_archived(spark, store_root, archive_root)
 
     day = F.make_date("year", "month", "day")
@@ -243,7 +273,7 @@ def archive_job(spark: SparkSession, store_root: str, archive_root: str, as_of=S
     touched = written.unionByName(purged.select("day")).distinct()
     archive_rows = (
         read_archive(spark, archive_root)
-        .join(F.broadcast(touched.select(*date_parts(F.col("day")))), PARTS, "left_semi")
+        .where(in_days(touched.select(*date_parts(F.col("day")))))
         .groupBy(day.alias("day"))
         .agg(F.count(F.lit(1)).alias("archived_rows"))
     )
