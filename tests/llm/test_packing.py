@@ -54,4 +54,4 @@ def test_few_tokens_are_wasted(spark):
     lengths = [min(1024, int(rng.lognormvariate(5.8, 0.9)) + 1) for _ in range(20000)]
     df = spark.createDataFrame(list(enumerate(lengths)), "doc_id bigint, length bigint").selectExpr("*", "0 AS start")
     used = pack(df, by=["doc_id"]).select("sequence_id").distinct().count()
-    assert used <= 1.01 * sum(lengths) / 1024 + 1
+    assert used <= 1.002 * sum(lengths) / 1024 + 1

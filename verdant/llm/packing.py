@@ -26,6 +26,8 @@ from verdant.llm.text import rows_apart, whole_text
 
 LENGTH = 1024
 END = 2
+#: Width in tokens of the size classes that pieces are placed by.
+SIZE_CLASS = 128
 #: Documents packed together when rows are narrow, and when they carry their token ids.
 BLOCK_DOCUMENTS = 100_000
 BLOCK_DOCUMENTS_WITH_IDS = 10_000
@@ -119,7 +121,8 @@ def pack(pieces: DataFrame, by: list[str], blocks: int = 1, length: int = LENGTH
     """``pieces`` with ``sequence_id`` and ``offset`` for their column ``length``.
 
     ``by`` names the columns that tell documents apart; ``blocks_for`` tells how many blocks suit them. Offsets in a sequence are gapless from 0. Pieces are
-    placed in a fixed random order, which wastes less under this rule than placing large ones first. An empty table gives an empty table.
+    placed by size class, the largest first, and in random order within a class: the rule needs variety to keep many gaps
+    open, and small pieces last to fill them. An empty table gives an empty table.
     """
     rows = pieces.drop("sequence_id", "offset")
     block = F.pmod(F.xxhash64(*by), F.lit(blocks)).cast("int")
@@ -144,6 +147,6 @@ def pack(pieces: DataFrame, by: list[str], blocks: int = 1, length: int = LENGTH
     ties = [F.col(c) for c in by] + [F.col("start")]
     return (
         rows.select(block.alias("_block"), size.cast("int").alias("_size"), *[F.col(f"`{c}`") for c in rows.columns])
-        .repartition("_block").sortWithinPartitions("_block", F.xxhash64(*ties), *ties)
+        .repartition("_block").sortWithinPartitions("_block", F.floor(size / SIZE_CLASS).desc(), F.xxhash64(*ties), *ties)
         .mapInArrow(place, schema)
     )
