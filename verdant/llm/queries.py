@@ -21,6 +21,7 @@ from verdant.llm import (
     toxicity,
 )
 from verdant.llm.text import use_text_batches, whole_text
+from verdant.session import checkpoint_root
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +50,7 @@ def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures of each document, whether it fails the base check, and the rules' joint verdict."""
+    checkpoint_root(spark)
     measured = quality.with_measures(_documents(spark, root).select("doc_id", "text")).drop("text").checkpoint()
     return quality.with_verdict(measured, quality.fit_label_model(measured)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
