@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions import ntz_literal
@@ -217,22 +217,27 @@ def drying_rate(readings: DataFrame, threshold: float = 40.0) -> DataFrame:
 def dry_time_forecast(readings: DataFrame, latest: DataFrame, threshold: float = 40.0) -> DataFrame:
     """When each plant's moisture will next fall below ``threshold``.
 
-    The drying line learned from past cycles (moisture against hours since
-    watering) is applied to the plant's latest watering: the forecast is
-    ``last_watered + hours_to_dry``. A plant whose line does not fall, or
-    that lacks a watering time, gets no forecast. ``dry_now`` tells whether
-    the latest reading is already below the threshold.
+    From its latest moisture the plant is taken to go on drying at the rate
+    learned from its past cycles (moisture against hours since watering), so
+    no forecast lies before its latest reading. A plant that is dry already
+    (``dry_now``) gets the time when it became dry by that rate, its latest
+    reading at the latest. A plant that doesn't dry, or lacks a finite
+    latest moisture, gets no forecast.
 
     ``latest`` holds each plant's latest state (``plant_id, last_watered,
     soil_moisture, reading_taken``).
     """
-    rate = drying_rate(readings, threshold)
-    forecast_at = F.timestamp_add(
-        "MICROSECOND", (F.col("hours_to_dry") * MICROS_PER_HOUR).cast("long"), F.col("last_watered")
-    )
+    moisture = F.col("latest_moisture")
+    dry = moisture < F.lit(threshold)
+
+    def hours_after(time: str, hours: Column) -> Column:
+        return F.timestamp_add("MICROSECOND", (hours * MICROS_PER_HOUR).cast("long"), F.col(time))
+
+    became_dry = F.least(hours_after("last_watered", F.col("hours_to_dry")), F.col("reading_taken"))
+    will_be_dry = hours_after("reading_taken", (moisture - F.lit(threshold)) / -F.col("slope"))
     return (
         latest.select("plant_id", "last_watered", F.col("soil_moisture").alias("latest_moisture"), "reading_taken")
-        .join(rate, "plant_id")
+        .join(drying_rate(readings, threshold), "plant_id")
         .select(
             "plant_id",
             "n",
@@ -240,9 +245,53 @@ def dry_time_forecast(readings: DataFrame, latest: DataFrame, threshold: float =
             "intercept",
             "hours_to_dry",
             "last_watered",
+            "reading_taken",
             "latest_moisture",
-            F.when(F.col("hours_to_dry").isNotNull() & F.col("last_watered").isNotNull(), forecast_at)
-            .alias("predicted_dry_at"),
-            (F.col("latest_moisture") < F.lit(threshold)).alias("dry_now"),
+            F.when(dry, became_dry).when((F.col("slope") < 0) & _finite(moisture), will_be_dry).alias("predicted_dry_at"),
+            dry.alias("dry_now"),
         )
     )
+
+
+#: Missing hours made at once, so that a reading dated far off doesn't make one huge array.
+HOURS_AT_ONCE = 1000
+
+
+def hourly_series(readings: DataFrame, measures=("soil_moisture", "soil_temperature")) -> DataFrame:
+    """One row per plant and hour from its first to its last reading: ``readings`` (0 in a gap) and the mean measures.
+
+    Means are over finite values. An hour without one lies on the straight
+    line between the nearest hours before and after that have some, and is
+    null if there is none on one side. Windows run over a plant's hours, not
+    its readings, so a plant that reports very often costs no more.
+    """
+    hour = F.floor(F.unix_seconds(F.col("reading_taken").cast("timestamp")) / 3600)
+    means = [F.avg(F.when(_finite(F.col(m)), F.col(m))).alias(m) for m in measures]
+    hours = (
+        readings.where(F.col("plant_id").isNotNull() & F.col("reading_taken").isNotNull())
+        .groupBy("plant_id", hour.alias("_from"))
+        .agg(F.count(F.lit(1)).alias("_n"), *means)
+    )
+    forward = Window.partitionBy("plant_id").orderBy("_from")
+    # Later hours are looked up in descending order: a frame that ends at the current row is scanned once.
+    backward = Window.partitionBy("plant_id").orderBy(F.desc("_from")).rowsBetween(Window.unboundedPreceding, -1)
+    known = {m: F.when(F.col(m).isNotNull(), F.struct(F.col("_from").alias("at"), F.col(m).alias("value"))) for m in measures}
+    gap = F.coalesce(F.lead("_from").over(forward) - F.col("_from"), F.lit(1)) - 1
+    placed = hours.select(
+        "*", gap.alias("_gap"),
+        *[F.last(known[m], ignorenulls=True).over(forward).alias(f"_before_{m}") for m in measures],
+        *[F.last(known[m], ignorenulls=True).over(backward).alias(f"_after_{m}") for m in measures],
+    )
+    runs = placed.withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), "_gap", F.lit(HOURS_AT_ONCE).cast("long"))))
+    each = runs.withColumn("_step", F.explode(F.sequence("_run", F.least(F.col("_run") + HOURS_AT_ONCE - 1, F.col("_gap")))))
+    at, own = F.col("_from") + F.col("_step"), F.col("_step") == 0
+
+    def filled(m: str) -> Column:
+        before, after = F.col(f"_before_{m}"), F.col(f"_after_{m}")
+        line = before["value"] + (after["value"] - before["value"]) * (at - before["at"]) / (after["at"] - before["at"])
+        return F.when(own & F.col(m).isNotNull(), F.col(m)).otherwise(line).alias(m)
+
+    return each.select(
+        "plant_id", F.timestamp_seconds(at * 3600).cast("timestamp_ntz").alias("hour"),
+        F.when(own, F.col("_n")).otherwise(F.lit(0)).cast("long").alias("readings"), *[filled(m) for m in measures],
+    )

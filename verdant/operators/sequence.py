@@ -22,6 +22,7 @@ of the same key (``with_previous``), the last non-null value so far
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -396,7 +397,10 @@ def with_ewma(df: DataFrame, key: str, order: list, value: str, alpha: float,
             if continues and rec["_first_key"] == rec["_last_key"]:
                 # The range is one segment continuing the previous range:
                 # its start differs from the carried-in value by a decaying term.
-                end = rec["_tail_end"] + beta ** rec["_tail_len"] * (end_prev - rec["_tail_x0"])
+                # An infinite value stays infinite, however far back it lies.
+                weight = max(beta ** rec["_tail_len"], sys.float_info.min)
+                offset = end_prev if math.isinf(rec["_tail_x0"]) else end_prev - rec["_tail_x0"]
+                end = rec["_tail_end"] + weight * offset if beta > 0 else rec["_tail_end"]
             else:
                 end = rec["_tail_end"]
             key_prev, end_prev = rec["_last_key"], end

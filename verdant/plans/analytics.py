@@ -8,6 +8,7 @@ from verdant.operators import analytics as N
 from verdant.operators.archive import reading_union
 from verdant.operators.live import latest_by_reading
 from verdant.plans import SAMPLE_AS_OF
+from verdant.session import use_utc
 from verdant.sources.store import read_archive, read_table
 
 
@@ -64,3 +65,9 @@ def dry_time_forecast(spark: SparkSession, root: str, threshold: float = 40.0) -
     """Forecast of when each plant next falls below the dry threshold."""
     readings = _all_readings(spark, root)
     return N.dry_time_forecast(readings, latest_by_reading(read_table(spark, root, "reading")), threshold)
+
+
+def hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Even hourly series of each plant over hot and archived readings, gaps filled."""
+    use_utc(spark)
+    return N.hourly_series(_all_readings(spark, root))
