@@ -19,6 +19,17 @@ def test_fingerprints_follow_order_and_edits():
     assert likeness(own, own) == 1.0
 
 
+def test_one_word_less_leaves_most_sketches_at_every_length():
+    rng = random.Random(3)
+    for n in (16, 31, 32, 33, 64, 200):
+        near = []
+        for _ in range(20):
+            words = prose(rng, n).split()
+            at = rng.randrange(n)
+            near.append(likeness(order_minhash(" ".join(words).encode()), order_minhash(" ".join(words[:at] + words[at + 1:]).encode())))
+        assert np.mean(near) > 0.5, n
+
+
 def test_every_document_meets_the_next_one(spark, odd_texts):
     rng = random.Random(1)
     texts = [*odd_texts, *[prose(rng, rng.randint(1, 90)) for _ in range(200)]]

@@ -1,9 +1,10 @@
 """Document fingerprints that follow edit distance: Order MinHash.
 
-A text's elements are its pairs of neighbouring words, each numbered by occurrence so that repeats count. For each of ``SKETCHES`` hash functions
-the ``PICKED`` elements with the smallest hashes are selected, put back into text order and hashed together. Unlike plain
-MinHash, moving passages around changes the fingerprint. Two texts are as alike as the share of equal sketches.
-Texts of a few words also have their four-character runs as elements, as a change of one word would leave little else.
+A text's elements are its pairs of neighbouring words and its runs of four characters, each numbered by occurrence so that repeats
+count. Half of the ``SKETCHES`` hash functions take the pairs and half the runs, whatever the length of the text: pairs tell long texts
+apart, and runs remain where a change of one word leaves few pairs. For each function the ``PICKED`` elements with the smallest hashes
+are selected, put back into text order and hashed together. Unlike plain MinHash, moving passages around changes the fingerprint.
+Two texts are as alike as the share of equal sketches.
 
 ``fingerprint_edits`` compares each document with the next one and with a copy of itself that ends in the start of the
 next. Documents are cut into ranges by id; the first one of each range is also sent to the range before it, so texts move
@@ -24,25 +25,14 @@ from verdant.llm.text import bucket_of, whole_text
 
 SKETCHES = 64
 PICKED = 2
-FEW_WORDS = 32
+RUN = 4
+BLOCK = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) | np.uint64(1)
 
 
-def _elements(data: bytes) -> np.ndarray:
-    """A hash for each element of the text in order, numbered by occurrence."""
-    words = data.split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    found = hashes[:-1] * _MIX ^ hashes[1:] if len(words) > 1 else hashes
-    if len(words) < FEW_WORDS:
-        points = np.frombuffer(b" ".join(words).decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-        runs = np.zeros(max(1, len(points) - 3), np.uint64)
-        for i in range(min(4, len(points))):
-            runs = (runs ^ points[i:i + len(runs)]) * _MIX
-            runs ^= runs >> np.uint64(29)
-        found = np.concatenate([found, runs])
+def _by_occurrence(found: np.ndarray) -> np.ndarray:
+    """The hashes with repeats told apart: the second of an element, the third and so on each get their own."""
     order = np.argsort(found, kind="stable")
     ordered = found[order]
     new = np.append(True, ordered[1:] != ordered[:-1])
@@ -53,23 +43,38 @@ def _elements(data: bytes) -> np.ndarray:
     return found
 
 
-def order_minhash(data: bytes) -> np.ndarray:
-    """``SKETCHES`` 16-bit numbers; all zero for a text without words."""
-    elements = _elements(data)
-    out = np.zeros(SKETCHES, np.uint16)
-    if not len(elements):
-        return out
-    step = max(1, (1 << 20) // len(elements))
-    for a in range(0, SKETCHES, step):
-        seeds = _SEEDS[:, a:a + step, None]
-        hashes = (elements ^ seeds[0]) * seeds[1]
-        hashes ^= hashes >> np.uint64(32)
+def _word_pairs(words: list[bytes]) -> np.ndarray:
+    """A hash for each pair of neighbouring words; a single word stands for itself."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return hashes[:-1] * _MIX ^ hashes[1:] if len(words) > 1 else hashes
+
+
+def _character_runs(words: list[bytes]) -> np.ndarray:
+    """A hash for each run of ``RUN`` characters, with one space between words; a shorter text is one run."""
+    points = np.frombuffer(b" ".join(words).decode().encode("utf-32-le"), "<u4").astype(np.uint64)
+    runs = np.zeros(max(1, len(points) - RUN + 1), np.uint64)
+    for i in range(min(RUN, len(points))):
+        runs ^= points[i:i + len(runs)]
+        runs *= _MIX
+        runs ^= runs >> np.uint64(29)
+    return runs
+
+
+def _sketches(elements: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """A 16-bit number for each column of ``seeds``."""
+    out = np.zeros(seeds.shape[1], np.uint16)
+    short = (elements >> np.uint64(32)).astype(np.uint32)
+    seeds = (seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    step = max(1, BLOCK // len(elements))
+    for a in range(0, len(out), step):
+        hashes = short ^ seeds[0, a:a + step, None]
+        hashes *= seeds[1, a:a + step, None]
         rows = np.arange(len(hashes))
         picked = []
         for _ in range(min(PICKED, len(elements))):
             least = hashes.argmin(axis=1)
             picked.append(least)
-            hashes[rows, least] = np.iinfo(np.uint64).max
+            hashes[rows, least] = np.iinfo(np.uint32).max
         tuples = np.zeros(len(hashes), np.uint64)
         for at in np.sort(picked, axis=0):
             tuples = (tuples ^ elements[at]) * _MIX
@@ -78,6 +83,16 @@ def order_minhash(data: bytes) -> np.ndarray:
     return out
 
 
+def order_minhash(data: bytes) -> np.ndarray:
+    """``SKETCHES`` 16-bit numbers; all zero for a text without words."""
+    words = data.split()
+    if not words:
+        return np.zeros(SKETCHES, np.uint16)
+    half = SKETCHES // 2
+    return np.concatenate([_sketches(_by_occurrence(_word_pairs(words)), _SEEDS[:, :half]),
+                           _sketches(_by_occurrence(_character_runs(words)), _SEEDS[:, half:])])
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of equal sketches, 0 to 1."""
     return float((a == b).mean())
