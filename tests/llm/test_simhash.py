@@ -61,4 +61,14 @@ def test_odd_rows_and_empty_table(spark, odd_documents):
     assert simhash.near_duplicate_groups(odd_documents).count() == odd_documents.count()
     one = simhash.one_of_each_group(odd_documents)
     assert one.columns == odd_documents.columns and one.where("doc_id = 5").count() == 0
+    assert one.count() == simhash.near_duplicate_groups(odd_documents).select("component_id").distinct().count()
     assert simhash.one_of_each_group(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_row_of_each_group_is_left_where_ids_repeat_or_are_missing(spark):
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    built = [(1, a), (1, a), (2, a), (None, b), (None, b), (2, c), (None, d), (4, d), (4, d)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "x", None) for i, t in built], SCHEMA).repartition(4)
+    left = [(r.doc_id, r.text) for r in simhash.one_of_each_group(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (None, b), (2, c), (4, d)], key=str)

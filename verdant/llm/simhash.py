@@ -208,6 +208,13 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE) -> Data
     )
 
 
+def _with_components(distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct`` fingerprints and their other columns, each with the ``component`` that links put it in."""
+    components = connected_components(fingerprint_links(distinct, distance))
+    return distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
+        *distinct.columns, F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicate_groups(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = WORDS,
                           distance: int = DISTANCE) -> DataFrame:
     """``id, fingerprint, component_id`` for every row of ``df``.
@@ -220,17 +227,24 @@ def near_duplicate_groups(df: DataFrame, id: str = "doc_id", text: str = "text",
     documents = df.select(F.col(id).alias("id"), ascii_lower(whole_text(text)).cast("binary").alias("text")) \
         .select("id", simhashes(words)("text").alias("fingerprint")).checkpoint()
     distinct = documents.groupBy("fingerprint").agg(F.min("id").alias("smallest")).checkpoint()
-    components = connected_components(fingerprint_links(distinct, distance))
-    placed = distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
-        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
+    placed = _with_components(distinct, distance)
     named = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
     groups = placed.join(named, "component").select("fingerprint", "component_id")
     return documents.join(groups, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
 
 
 def one_of_each_group(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` with one document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicate_groups(df, id, text)
-    dropped = groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("dropped_id")).distinct()
-    rows = rows_apart(df)
-    return rows.join(dropped, F.col(f"row.`{id}`") == F.col("dropped_id"), "left_anti").select("row.*")
+    """``df`` with one row of each near-duplicate group: the one with the smallest id.
+
+    Rows without an id come last, and rows that share one are told apart by a hash of the text. Rows are numbered
+    and checkpointed first, so that of rows equal in both exactly one stays.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = rows_apart(df).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    own_id, own_text = F.col(f"row.`{id}`"), whole_text(F.col(f"row.`{text}`"))
+    place = F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), F.xxhash64(own_text).alias("tie"), "number")
+    documents = rows.select(place.alias("place"), ascii_lower(own_text).cast("binary").alias("text")) \
+        .select("place", simhashes(WORDS)("text").alias("fingerprint"))
+    distinct = documents.groupBy("fingerprint").agg(F.min("place").alias("first")).checkpoint()
+    kept = _with_components(distinct, DISTANCE).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select(F.col("first.number").alias("number")), "number", "left_semi").select("row.*")
