@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm import (
+    classifier,
+    collocations,
+    divergence,
     fingerprints,
     line_dedup,
     lm_scoring,
@@ -95,3 +98,23 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(toxicity.labelled_texts(documents, labels.where(~held_out)))
     return toxicity.with_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document; labels of the third whose id has remainder 1 by its checksum teach nothing."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = _documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
+    model = classifier.fit_quality(classifier.labelled_texts(documents, labels.where(~held_out), "quality"))
+    return classifier.with_quality_score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in vocabulary, and the terms that set each one apart."""
+    return divergence.source_divergence(_documents(spark, root))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, among phrases that occur 100 times."""
+    return collocations.collocations(_documents(spark, root))
