@@ -88,8 +88,7 @@ def test_an_archived_day_is_read_by_its_partition(spark):
                                   for f in schemas.ARCHIVED_READING.fields])
     row.write.partitionBy(*schemas.PARTITION_COLUMNS).parquet(table_path(root, "archived_reading"))
     read = read_archive(spark, root).where(archive.in_days(days))
-    plan = read._jdf.queryExecution().executedPlan().toString()
-    partition_filters = plan[plan.index("PartitionFilters"):].split("]")[0]
+    partition_filters = read._jdf.queryExecution().sparkPlan().collectLeaves().head().partitionFilters().toString()
     assert "= 2026" in partition_filters and "= 4" in partition_filters
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date and time, joined by 'T' or a space, optional fraction, and an
+# ISO-8601 date and time, joined by 'T' or a space, optional seconds and fraction, and an
 # optional 'Z' or numeric offset. Anything else is not a reading time: Spark's
 # own parser would also accept words such as 'yesterday' or a bare date.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 # A decimal number with an optional exponent, or infinity. Spark's cast would also
 # accept type suffixes and hexadecimal floats, as in '7f' or '0x1p3'.
@@ -56,7 +56,9 @@ def coerce_timestamp(c: Column) -> Column:
     row). An offset is applied and the instant is stored as UTC wall time;
     a value with no zone is taken as UTC. Requires a UTC session.
     """
-    return F.when(c.rlike(ISO_DATETIME), F.try_to_timestamp(c)).cast("timestamp_ntz")
+    # Spark reads an offset only after seconds.
+    full = F.regexp_replace(c, r"^(.{16})(?=Z|[+-]|$)", "$1:00")
+    return F.when(c.rlike(ISO_DATETIME), F.try_to_timestamp(full)).cast("timestamp_ntz")
 
 
 def scientific_name_of(v: Column, path: str = "scientific_name") -> Column:

@@ -5,12 +5,11 @@ fetched_at, status, body``. A body is parsed once into a ``VARIANT`` and
 every field is read by path, so the whole cleaning chain runs on built-in
 expressions with no UDF.
 
-A response may be landed more than once; its copies are identical rows.
-They are collapsed first, on ``(poll_id, endpoint_id)``: that exchange is
-hashed on a key no single sensor can skew, it spreads a landing table of a
-few large files over every core before the costly parsing, and the parsing
-above it measured about three times faster than the same expressions fused
-into the scan's generated code.
+A response may be landed more than once; its copies are identical rows,
+collapsed on ``(poll_id, endpoint_id)``, a key that no single sensor can skew.
+Jobs that need the fields of a body collapse first, so each body is parsed once.
+Jobs that need only a few flags parse first, so flags cross the network instead
+of bodies.
 """
 
 from __future__ import annotations
@@ -41,6 +40,8 @@ MIN_TEMPERATURE = -10.0
 MAX_TEMPERATURE = 60.0
 
 _V = "_v"
+# Follows a body while it is parsed, to tell whether the parser reached its end.
+_END = "end of body"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -59,9 +60,14 @@ def _number(path: str) -> Column:
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add the parsed body ``_v`` and ``is_object`` (a JSON object body)."""
-    v = F.try_parse_json(F.col("body"))
-    return responses.withColumn(_V, v).withColumn(
+    """Add the parsed body ``_v`` and ``is_object`` (the whole body is one JSON object).
+
+    The JSON parser stops after the first value, so a body followed by anything else would pass. Each body is
+    therefore parsed as the first of two list elements, and the second one must be the end mark.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{_END}"]')))
+    complete = F.try_variant_get(listed, "$[1]", "string") == _END
+    return responses.withColumn(_V, F.when(complete, F.try_variant_get(listed, "$[0]", "variant"))).withColumn(
         "is_object", F.coalesce(F.schema_of_variant(F.col(_V)).startswith("OBJECT"), F.lit(False))
     )
 

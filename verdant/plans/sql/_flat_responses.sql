@@ -13,10 +13,10 @@ SELECT poll_id, endpoint_id, status, body, fetched_at, is_object, is_payload, er
   CASE WHEN json_type(j, '$.botanist.name') = 'VARCHAR' THEN json_extract_string(j, '$.botanist.name') END AS botanist_name,
   CASE WHEN json_type(j, '$.botanist.email') = 'VARCHAR' THEN json_extract_string(j, '$.botanist.email') END AS botanist_email,
   CASE WHEN json_type(j, '$.botanist.phone') = 'VARCHAR' THEN json_extract_string(j, '$.botanist.phone') END AS botanist_phone,
-  CASE WHEN regexp_matches(lw, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$')
+  CASE WHEN regexp_matches(lw, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
        THEN CAST(TRY_CAST(lw AS TIMESTAMPTZ) AS TIMESTAMP) END AS last_watered,
   CASE WHEN moist >= 0 THEN moist END AS soil_moisture,
-  CASE WHEN regexp_matches(rt, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$')
+  CASE WHEN regexp_matches(rt, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
        THEN CAST(TRY_CAST(rt AS TIMESTAMPTZ) AS TIMESTAMP) END AS reading_taken,
   CASE WHEN json_type(j, '$.images.original_url') = 'VARCHAR' THEN json_extract_string(j, '$.images.original_url') END AS photo_link,
   CASE WHEN json_type(j, '$.scientific_name') = 'VARCHAR' THEN json_extract_string(j, '$.scientific_name')

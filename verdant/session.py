@@ -7,16 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-UTC_SETTINGS = {
+SETTINGS = {
     # Stored times are zoneless UTC; parsing zoned text and casting to
     # TIMESTAMP_NTZ must happen in a UTC session.
     "spark.sql.session.timeZone": "UTC",
+    # A payload may repeat a key; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, which every job assumes."""
-    for key, value in UTC_SETTINGS.items():
+    """Pin the session time zone to UTC, which every job assumes, and how payloads are parsed."""
+    for key, value in SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
