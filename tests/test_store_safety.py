@@ -13,7 +13,7 @@ from verdant import schemas
 from verdant.functions.expressions import coerce_number, coerce_timestamp
 from verdant.plans import archive, ingest
 from verdant.session import use_utc, work_path
-from verdant.sinks.store import create_empty_store, recover_table, rename, store_lock
+from verdant.sinks.store import append_table, create_empty_store, recover_table, rename, store_lock
 from verdant.sources.store import read_archive, read_table, table_path
 from verdant.streaming import jobs
 
@@ -92,6 +92,36 @@ def test_an_archived_day_is_read_by_its_partition(spark):
     assert "= 2026" in partition_filters and "= 4" in partition_filters
 
 
+def test_a_reading_archived_under_another_day_is_not_archived_again(spark):
+    """Made-up readings: the first was corrected from the third to the fifth of April after it was archived."""
+    store, kept = (work_path(spark, f"test-moved-{n}") for n in ("store", "archive"))
+    create_empty_store(spark, store)
+    taken = [dt.datetime(2026, 4, 5, 8), dt.datetime(2026, 4, 4, 8), dt.datetime(2026, 4, 6, 8)]
+    hot = spark.createDataFrame([(i, t, None, 50.0, 20.0, 1, None) for i, t in enumerate(taken, 1)], schemas.READING)
+    append_table(hot, store, "reading")
+    old = [(1, dt.datetime(2026, 4, 3, 8), None, 50.0, 20.0, 1, None, 2026, 4, 3), (2, taken[1], None, 50.0, 20.0, 1, None, 2026, 4, 4)]
+    spark.createDataFrame(old, schemas.ARCHIVED_READING).write.partitionBy(*schemas.PARTITION_COLUMNS).parquet(
+        table_path(kept, "archived_reading"))
+    missing = archive.not_archived(read_table(spark, store, "reading"), read_archive(spark, kept))
+    assert [r.id for r in missing.collect()] == [3]
+    name = f"night_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {name}")
+    report = archive.archive_job(spark, store, kept, dt.datetime(2026, 4, 7), database=name).collect()
+    assert {(r.day.day, r.archived_rows, r.purged_rows) for r in report} == {(4, 1, 1), (5, 0, 1), (6, 1, 0)}
+    assert sorted(r.id for r in read_archive(spark, kept).select("id").collect()) == [1, 2, 3]
+
+
+def test_the_purge_mark_comes_from_the_newest_partition(spark):
+    kept = work_path(spark, "test-newest")
+    days = [(i, dt.datetime(y, m, d, 8), None, 1.0, 1.0, 1, None, y, m, d)
+            for i, (y, m, d) in enumerate([(2025, 12, 31), (2026, 4, 9), (2026, 4, 10)])]
+    spark.createDataFrame(days, schemas.ARCHIVED_READING).write.partitionBy(*schemas.PARTITION_COLUMNS).parquet(
+        table_path(kept, "archived_reading"))
+    newest = archive.newest_day(read_archive(spark, kept))
+    assert [r.id for r in newest.collect()] == [2]
+    assert "= 10" in newest._jdf.queryExecution().sparkPlan().collectLeaves().head().partitionFilters().toString()
+
+
 def test_store_and_archive_must_differ(spark):
     with pytest.raises(ValueError, match="folder of its own"):
         archive.archive_job(spark, "/tmp/same", "/tmp/same/")

@@ -187,6 +187,24 @@ def register_archive(spark: SparkSession, location: str, table: str = "archived_
     )
 
 
+def not_archived(rows: DataFrame, archived: DataFrame) -> DataFrame:
+    """The ``rows`` (readings with a time) whose id the archive doesn't hold under any day.
+
+    Nearly all archived readings lie in the partition of their own day, so that is where they are looked up. Only
+    the others are looked up elsewhere, among archived ids of their range: ids grow with arrival, so the statistics of older
+    files rule these out unread.
+    """
+    dated = _with_parts(rows, "reading_taken")
+    unsure = _stage(rows.join(archived.where(in_days(dated)).select("id"), "id", "left_anti"), "not-in-own-day")
+    first, last = (F.lit(i).cast("long") for i in unsure.agg(F.min("id"), F.max("id")).first())
+    return unsure.join(archived.where(F.col("id").between(first, last)).select("id"), "id", "left_anti")
+
+
+def newest_day(archived: DataFrame) -> DataFrame:
+    """The archived readings of the latest day, found from the partition columns alone."""
+    return archived.where(in_days(archived.select(*PARTS).distinct().orderBy(*[F.desc(c) for c in PARTS]).limit(1)))
+
+
 def purge_archived(spark: SparkSession, hot_root: str, archive_root: str) -> tuple[DataFrame, DataFrame]:
     """Delete hot readings that are archived and older than the high-water mark.
 
@@ -198,15 +216,10 @@ def purge_archived(spark: SparkSession, hot_root: str, archive_root: str) -> tup
     hot_path = table_path(hot_root, "reading")
     hot = read_table(spark, hot_root, "reading")
     archived = read_archive(spark, archive_root)
-    mark = archive_high_water(archived).select("high_water")
-    doomed = (
-        hot.where(F.col("reading_taken").isNotNull())
-        .join(archived.select("id"), "id", "left_semi")
-        .crossJoin(F.broadcast(mark))
-        .where(F.col("reading_taken") < F.col("high_water"))
-        .select(*READING_COLUMNS)
-    )
-    deleted = _stage(doomed, "purged")
+    mark = archive_high_water(newest_day(archived)).select("high_water")
+    old = hot.where(F.col("reading_taken").isNotNull()).crossJoin(F.broadcast(mark)).where(
+        F.col("reading_taken") < F.col("high_water")).select(*READING_COLUMNS)
+    deleted = _stage(old.join(not_archived(old, archived).select("id"), "id", "left_anti"), "purged")
     survivors = hot.join(deleted.select("id"), "id", "left_anti")
     remember_last_id(hot, hot_root, "reading")
     replace_table(survivors, hot_path)
@@ -253,12 +266,9 @@ def archive_job(spark: SparkSession, store_root: str, archive_root: str, as_of=S
     with store_lock(spark, store_root):
         recover_table(spark, table_path(store_root, "reading"))
         hot = read_table(spark, store_root, "reading")
-        closed = _with_parts(
-            hot.where(F.col("reading_taken").isNotNull() & (F.to_date("reading_taken") < F.lit(cutoff))), "reading_taken")
-        # A reading is archived under its own day, so only the days in question are looked at.
-        archived = read_archive(spark, archive_root).where(in_days(closed))
-        pending = closed.join(archived.select("id"), "id", "left_anti")
-        days = _stage(pending.select(*PARTS).distinct(), "archive-plan")
+        closed = hot.where(F.col("reading_taken").isNotNull() & (F.to_date("reading_taken") < F.lit(cutoff)))
+        pending = not_archived(closed, read_archive(spark, archive_root))
+        days = _stage(_with_parts(pending, "reading_taken").select(*PARTS).distinct(), "archive-plan")
         staged = write_days(hot, archive_path, days)
         summaries = write_summaries(staged, summary_path)
         dimension_snapshot(spark, store_root, archive_root)
