@@ -83,14 +83,15 @@ class Rule:
         return F.expr(f"CASE WHEN {self.bad} THEN 0 WHEN {self.good} THEN 1 END")
 
 
+#: Each finds something in texts that pass the base check ``FAILS``, which the model is fitted on.
 #: Most rules know one way of being bad and abstain otherwise, as passing one says little about the others.
 RULES = (
-    Rule("length", "n_words < 10", "n_words >= 50"),
+    Rule("length", "n_words < 15", "n_words >= 50"),
     Rule("symbols", "10 * n_symbols > n_words"),
     Rule("letters", "10 * n_letters < 9 * word_chars"),
     Rule("word_length", "word_chars < 3 * n_words OR word_chars > 10 * n_words"),
     Rule("lines", "10 * n_dup_lines > 3 * n_lines"),
-    Rule("repetition", "5 * n_repeat_words > n_words"),
+    Rule("repetition", "10 * n_repeat_words > n_words"),
     Rule("capitals", "10 * n_capitals > 3 * word_chars"),
     Rule("vocabulary", "n_words >= 20 AND 5 * n_distinct_words < n_words",
          "n_words BETWEEN 20 AND 2000 AND 5 * n_distinct_words > 2 * n_words"),
