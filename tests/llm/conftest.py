@@ -26,7 +26,8 @@ def odd_texts():
     rng = random.Random(5)
     base = prose(rng, 60)
     return [None, "", " \n\t", "a", base, base, base + " end", "É ü ß \U0001f600", "x" * 30000,
-            prose(rng, 30000), "\n".join([base] * 3), prose(rng, 40), "Line one is long enough here\nshort\n", "\x00 nul"]
+            prose(rng, 30000), "\n".join([base] * 3), prose(rng, 40), "Line one is long enough here\nshort\n", "\x00 nul",
+            "one<|endoftext|> two <|endoftext|><|endoftext"]
 
 
 @pytest.fixture(scope="session")

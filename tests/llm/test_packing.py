@@ -49,6 +49,11 @@ def test_round_trip_of_odd_texts(spark, odd_documents, odd_texts):
     assert pack(token_pieces(spark.createDataFrame([], SCHEMA)), by=["doc_id"]).count() == 0
 
 
+def test_columns_named_like_working_columns_stay(spark):
+    rows = spark.createDataFrame([(1, 5, 0, "b", "s", "r")], "doc_id int, length int, start int, block string, size string, row string")
+    assert pack(rows, by=["doc_id"]).select(rows.columns).collect() == rows.collect()
+
+
 def test_few_tokens_are_wasted(spark):
     rng = random.Random(3)
     lengths = [min(1024, int(rng.lognormvariate(5.8, 0.9)) + 1) for _ in range(20000)]

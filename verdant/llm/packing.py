@@ -36,12 +36,19 @@ RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The one string that the vocabulary has an id for as a whole.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
 @functools.cache
-def byte_pair_encoding(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary in ``folder``, loaded once per process; every text is ordinary text to it."""
+def byte_pair_encoding(folder: str, special: bool = False) -> tiktoken.Encoding:
+    """The byte-level vocabulary in ``folder``, loaded once per process.
+
+    Every text is ordinary text to it unless ``special``, which lets ``SPECIAL`` strings be encoded as their ids.
+    """
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL if special else {})
 
 
 def cuts(total: int, length: int = LENGTH) -> list[int]:
@@ -54,7 +61,7 @@ def token_pieces(df: DataFrame, text: str = "text", length: int = LENGTH, end: i
     """One row per piece: the columns of ``df`` but ``text``, then ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids``.
 
     A document is its token ids plus ``end``; a null text has only that. ``ids_crc32`` covers the ids as little-endian
-    unsigned 32-bit numbers. ``folder`` holds the vocabulary (default: ``TOKENIZER_DIR`` where the task runs).
+    unsigned 32-bit numbers. A ``SPECIAL`` string in a text becomes its id, as with the tokenizer's own library. ``folder`` holds the vocabulary (default: ``TOKENIZER_DIR`` where the task runs).
     """
     fields = [T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
               T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]
@@ -64,10 +71,10 @@ def token_pieces(df: DataFrame, text: str = "text", length: int = LENGTH, end: i
 
     @F.arrow_udf(kind)
     def pieces(texts: pa.Array) -> pa.Array:
-        encoding = byte_pair_encoding(folder or os.environ["TOKENIZER_DIR"])
+        encoding = byte_pair_encoding(folder or os.environ["TOKENIZER_DIR"], special=True)
         counts, columns = [0], [[] for _ in fields]
         for value in texts:
-            ids = np.append(encoding.encode_to_numpy(value.as_py(), disallowed_special=()), end).astype("<u4")
+            ids = np.append(encoding.encode_to_numpy(value.as_py(), allowed_special="all"), end).astype("<u4")
             at = cuts(len(ids), length)
             for piece, (a, b) in enumerate(zip(at, at[1:])):
                 for column, x in zip(columns, (piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b].view("i4"))):
@@ -124,10 +131,8 @@ def pack(pieces: DataFrame, by: list[str], blocks: int = 1, length: int = LENGTH
     placed by size class, the largest first, and in random order within a class: the rule needs variety to keep many gaps
     open, and small pieces last to fill them. An empty table gives an empty table.
     """
-    rows = pieces.drop("sequence_id", "offset")
-    block = F.pmod(F.xxhash64(*by), F.lit(blocks)).cast("int")
-    schema = T.StructType([*rows.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
+    rows = rows_apart(pieces, "sequence_id", "offset")
+    schema = T.StructType([rows.schema["row"], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def place(batches):
         number, bins = None, None
@@ -139,14 +144,13 @@ def pack(pieces: DataFrame, by: list[str], blocks: int = 1, length: int = LENGTH
                 sequence, offset = bins.place(size)
                 placed.append(((at << 40) + sequence, offset))
             ids, offsets = zip(*placed) if placed else ((), ())
-            kept = [c for c in batch.columns[2:]]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.int64()), pa.array(offsets, pa.int64())],
+            yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(ids, pa.int64()), pa.array(offsets, pa.int64())],
                                              names=schema.names)
 
-    size = F.col("length")
-    ties = [F.col(c) for c in by] + [F.col("start")]
+    keys = [F.col(f"row.`{c}`") for c in by]
+    size, ties = F.col("size"), [*keys, F.col("row.start")]
     return (
-        rows.select(block.alias("_block"), size.cast("int").alias("_size"), *[F.col(f"`{c}`") for c in rows.columns])
-        .repartition("_block").sortWithinPartitions("_block", F.floor(size / SIZE_CLASS).desc(), F.xxhash64(*ties), *ties)
-        .mapInArrow(place, schema)
+        rows.select(F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int").alias("block"), F.col("row.length").cast("int").alias("size"), "row")
+        .repartitionById(blocks, F.col("block")).sortWithinPartitions("block", F.floor(size / SIZE_CLASS).desc(), F.xxhash64(*ties), *ties)
+        .mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
     )
