@@ -10,7 +10,7 @@ never a wrong result: the counts themselves are exact. A document is read whole
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -24,64 +24,80 @@ from verdant.session import checkpoint_root
 #: Term bytes: letters of ASCII, and every byte of a character beyond it. A-Z are lower-cased, and all else separates.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 LEAST_DOCUMENTS = 30
-#: Prefix lengths in bytes; refinement ends when no survivor is as long as its level.
-FIRST_LENGTH, GROWTH = 5, 3
+#: Prefix lengths in bytes, before terms are counted as a whole; few terms are longer than the last.
+LENGTHS = (5, 12)
 BITMAP_BITS = 26
 #: Counts that a task gathers before it hands them on.
 HELD_COUNTS = 1_000_000
 SCALE = 1_000_000_000
 SMOOTHING = 5
 #: Probabilities compared by one task at once: sources times terms.
-CELLS = 2_000_000
+CELLS = 500_000
 
 
 def terms_of(text: str) -> list[bytes]:
     return text.encode().translate(TERM_BYTES).split()
 
 
-def place_of(lang: bytes, prefix: bytes) -> int:
+def place_of(lang: str, prefix: bytes) -> int:
     """Bit that stands for a language's prefix in the bitmap."""
-    return xxhash.xxh3_64_intdigest(lang + b"\0" + prefix) >> (64 - BITMAP_BITS)
+    return xxhash.xxh3_64_intdigest(prefix, xxhash.xxh32_intdigest(lang)) >> (64 - BITMAP_BITS)
 
 
-class _Places(dict):
-    """Whether a term's prefix of ``length`` bytes is in the bitmap, remembered for the latest terms of one language."""
+class _Survivors(dict):
+    """Whether a term's prefix of ``length`` bytes is in the bitmap, by language and term, remembered for the latest terms."""
 
-    def __init__(self, bitmap: np.ndarray | None, lang: str, length: int):
+    def __init__(self, bitmap: np.ndarray | None, length: int, lang: str | None = None):
         super().__init__()
-        self.bitmap, self.lang, self.length = bitmap, lang.encode(), length
+        self.bitmap, self.length, self.lang = bitmap, length, lang
 
-    def __missing__(self, term: bytes) -> bool:
+    def __missing__(self, key):
         if len(self) >= HELD_COUNTS:
             self.clear()
-        place = place_of(self.lang, term[:self.length])
-        self[term] = found = self.bitmap is None or bool(self.bitmap[place >> 3] >> (place & 7) & 1)
+        if self.lang is None:
+            found = _Survivors(self.bitmap, self.length, key)
+        else:
+            place = place_of(self.lang, key[:self.length])
+            found = self.bitmap is None or bool(self.bitmap[place >> 3] >> (place & 7) & 1)
+        self[key] = found
         return found
 
 
+def _columns(groups: dict[tuple, list[Counter]], names: list[str], words: pa.DataType) -> pa.RecordBatch:
+    """One row per group and counted word: the group's parts, the word and its counts."""
+    of_group, found, counts = [[] for _ in names], [], [[] for _ in next(iter(groups.values()), [None])]
+    for group, counters in groups.items():
+        found += counters[0]
+        for column, part in zip(of_group, group):
+            column += [part] * len(counters[0])
+        for column, counter in zip(counts, counters):
+            column += map(counter.__getitem__, counters[0])
+    arrays = [*[pa.array(c, pa.string()) for c in of_group], pa.array(found, pa.binary()).cast(words), *[pa.array(c, pa.int64()) for c in counts]]
+    return pa.RecordBatch.from_arrays(arrays, names=[*names, "word", *[f"n{i}" for i in range(len(counts))]])
+
+
 def _prefix_documents(rows: DataFrame, length: int, bitmap: np.ndarray | None, before: int) -> DataFrame:
     """Documents per ``lang`` and ``prefix`` of ``length`` bytes, for terms whose prefix of ``before`` bytes survived."""
 
     def count(batches):
-        counts, known = Counter(), {}
-
-        def held():
-            (langs, prefixes), n = zip(*counts) if counts else ((), ()), list(counts.values())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(prefixes, pa.binary()), pa.array(n, pa.int64())],
-                names=["lang", "prefix", "documents"])
-
+        counts, alive, size = defaultdict(lambda: [Counter()]), _Survivors(bitmap, before), 0
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                alive = known.setdefault(lang, _Places(bitmap, lang, before)) if len(known) < 1000 else _Places(bitmap, lang, before)
-                counts.update({(lang, t[:length]) for t in set(terms_of(text.as_py())) if alive[t]})
-                if len(counts) >= HELD_COUNTS:
-                    yield held()
+                terms, survives = set(terms_of(text.as_py())), alive[lang]
+                found = {t[:length] for t in terms} if bitmap is None else {t[:length] for t in terms if survives[t]}
+                counter = counts[lang,][0]
+                size -= len(counter)
+                counter.update(found)
+                size += len(counter)
+                if size >= HELD_COUNTS:
+                    yield _columns(counts, ["lang"], pa.binary())
                     counts.clear()
-        yield held()
+                    size = 0
+        if counts:
+            yield _columns(counts, ["lang"], pa.binary())
 
-    return rows.select("lang", "text").mapInArrow(count, "lang string, prefix binary, documents bigint") \
-        .groupBy("lang", "prefix").agg(F.sum("documents").alias("documents"))
+    return rows.select("lang", "text").mapInArrow(count, "lang string, word binary, n0 bigint") \
+        .groupBy("lang", F.col("word").alias("prefix")).agg(F.sum("n0").alias("documents"))
 
 
 def _bitmap(prefixes: DataFrame) -> np.ndarray:
@@ -90,7 +106,7 @@ def _bitmap(prefixes: DataFrame) -> np.ndarray:
     @F.arrow_udf("bigint")
     def place(lang: pa.Array, prefix: pa.Array) -> pa.Array:
         # Spark's bitmap functions count from 1.
-        return pa.array([1 + place_of(a.encode(), b) for a, b in zip(lang.to_pylist(), prefix.to_pylist())], pa.int64())
+        return pa.array([1 + place_of(a, b) for a, b in zip(lang.to_pylist(), prefix.to_pylist())], pa.int64())
 
     placed = prefixes.select(place("lang", "prefix").alias("place"))
     blocks = placed.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
@@ -106,32 +122,26 @@ def _term_counts(rows: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
     """Documents and occurrences per ``lang``, ``source`` and complete ``term``, for terms whose prefix survived."""
 
     def count(batches):
-        documents, occurrences, known = Counter(), Counter(), {}
-
-        def held():
-            langs, sources, terms = zip(*documents) if documents else ((), (), ())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(sources, pa.string()),
-                 pa.array([t.decode() for t in terms], pa.string()), pa.array(list(documents.values()), pa.int64()),
-                 pa.array([occurrences[k] for k in documents], pa.int64())],
-                names=["lang", "source", "term", "documents", "occurrences"])
-
+        counts, alive, size = defaultdict(lambda: [Counter(), Counter()]), _Survivors(bitmap, length), 0
         for batch in batches:
             columns = batch.column("lang").to_pylist(), batch.column("source").to_pylist(), batch.column("text")
             for lang, source, text in zip(*columns):
-                alive = known.setdefault(lang, _Places(bitmap, lang, length)) if len(known) < 1000 else _Places(bitmap, lang, length)
-                found = {(lang, source, t): n for t, n in Counter(terms_of(text.as_py())).items() if alive[t]}
-                occurrences.update(found)
-                documents.update(found.keys())
-                if len(documents) >= HELD_COUNTS:
-                    yield held()
-                    documents.clear()
-                    occurrences.clear()
-        yield held()
+                survives = alive[lang]
+                terms = [t for t in terms_of(text.as_py()) if survives[t]]
+                documents, occurrences = counts[lang, source]
+                size -= len(documents)
+                documents.update(set(terms))
+                occurrences.update(terms)
+                size += len(documents)
+                if size >= HELD_COUNTS:
+                    yield _columns(counts, ["lang", "source"], pa.string())
+                    counts.clear()
+                    size = 0
+        if counts:
+            yield _columns(counts, ["lang", "source"], pa.string())
 
-    schema = "lang string, source string, term string, documents bigint, occurrences bigint"
-    return rows.mapInArrow(count, schema).groupBy("lang", "source", "term").agg(
-        F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+    return rows.mapInArrow(count, "lang string, source string, word string, n0 bigint, n1 bigint") \
+        .groupBy("lang", "source", F.col("word").alias("term")).agg(F.sum("n0").alias("documents"), F.sum("n1").alias("occurrences"))
 
 
 def kept_terms(df: DataFrame, least: int = LEAST_DOCUMENTS, text: str = "text", lang: str = "lang",
@@ -142,14 +152,10 @@ def kept_terms(df: DataFrame, least: int = LEAST_DOCUMENTS, text: str = "text",
     """
     checkpoint_root(df.sparkSession)
     rows = df.select(*[whole_text(F.col(f"`{c}`")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
-    length, before, bitmap = FIRST_LENGTH, 0, None
-    while True:
-        alive = _prefix_documents(rows, length, bitmap, before).where(F.col("documents") >= least).checkpoint()
-        bitmap, before = _bitmap(alive), length
-        if alive.where(F.octet_length("prefix") == length).isEmpty():
-            break
-        # Few terms are longer than the second level, so the last step towards complete terms counts little in vain.
-        length *= GROWTH
+    before, bitmap = 0, None
+    for length in LENGTHS:
+        alive = _prefix_documents(rows, length, bitmap, before).where(F.col("documents") >= least)
+        before, bitmap = length, _bitmap(alive)
     counts = _term_counts(rows, bitmap, before).checkpoint()
     common = counts.groupBy("lang", "term").agg(F.sum("documents").alias("n")).where(F.col("n") >= least)
     return counts.join(common.select("lang", "term"), ["lang", "term"], "left_semi").select(
