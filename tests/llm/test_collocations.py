@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from verdant.llm import collocations as C
 
@@ -57,10 +58,10 @@ def test_equals_a_full_count(spark, monkeypatch, texts, settings):
 def test_filters_lose_nothing():
     rng = np.random.default_rng(1)
     for size in range(2, 6):
-        ids = rng.integers(1, 1 << 32, 3000, dtype=np.uint32)
+        ids = rng.integers(1, 1 << 64, 3000, dtype=np.uint64)
         at = rng.integers(0, 2990, 5000)
         rows = C.packed(ids, at, size)
-        assert (C.unpacked(C.restored(C.permuted(rows)), size) == np.stack([ids[at + i] for i in range(size)], 1)).all()
+        assert (C.restored(C.permuted(rows)) == np.stack([ids[at + i] for i in range(size)])).all()
         keys, counts = C.counted(C.permuted(rows))
         assert counts.sum() == len(at) and len(counts) == len(set(map(tuple, rows.T)))
         for part in range(4):
@@ -75,5 +76,21 @@ def test_phrases_that_share_their_first_number_stay_apart():
     assert keys.T.tolist() == [[7, 1], [7, 2]] and counts.tolist() == [2, 2]
 
 
+def test_words_that_share_a_number_are_hashed_anew(spark, monkeypatch, texts):
+    """The first seed gives made-up numbers of four bits, so that words collide."""
+    rows = spark.createDataFrame(texts, SCHEMA).na.fill("").select("lang", "text")
+    blocks, seeds = C._blocks, []
+
+    def narrow(rows, seed):
+        seeds.append(seed)
+        found = blocks(rows, seed)
+        short = F.udf(lambda n: (np.frombuffer(n, np.uint64) % 16).tobytes(), "binary")
+        return found.withColumn("numbers", short("numbers")).select(found.columns) if seed == 0 else found
+
+    monkeypatch.setattr(C, "_blocks", narrow)
+    _, words = C._counted_words(rows)
+    assert seeds == [0, 1] and words.count() == words.select("lang", "word").distinct().count() > 16
+
+
 def test_empty_table(spark):
     assert C.collocations(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,11 +1,11 @@
 """Collocations: phrases of two to five words that occur together more often than their parts suggest.
 
-Words that are frequent enough get numbers. A phrase of numbered words is packed into one long number, which a reversible
-permutation spreads evenly; its leading bits, the quotient, say where it belongs, and the remainder is stored in full, so no two phrases
-are ever confused. Phrases sorted that way with their counts are a counting quotient filter. Each block of text makes one per range of
+A word's number is a 64-bit hash of its language and spelling, and a run of the job makes sure that no two words share one. The numbers of a
+phrase are packed into one long number, which a reversible permutation spreads evenly; its leading bits, the quotient, say where it belongs,
+and the remainder is stored in full, so no two phrases are ever confused. Phrases sorted that way with their counts are a counting quotient filter. Each block of text makes one per range of
 quotients, and the sorted filters of a range are merged by adding the counts of equal phrases.
 
-Longer phrases are counted only where both phrases one word shorter are frequent. These are looked up in a bitmap of fixed size, so a lookup
+A phrase is counted only where both phrases one word shorter (for pairs: both words) are frequent. These are looked up in a bitmap of fixed size, so a lookup
 may succeed by chance: that costs a counter, and the exact counts decide.
 """
 
@@ -15,13 +15,13 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verdant.llm.text import whole_text
-from verdant.operators.sequence import global_position
-from verdant.session import work_path
+from verdant.session import checkpoint_root, work_path
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -43,17 +43,8 @@ def words_of(text: str) -> list[bytes]:
 
 
 def packed(ids: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """The phrases of ``size`` numbers starting at ``at``, two numbers to each 64-bit row."""
-    rows = [ids[at + i].astype(np.uint64) << HALF for i in range(0, size, 2)]
-    for row, i in zip(rows, range(1, size, 2)):
-        row |= ids[at + i]
-    return np.stack(rows)
-
-
-def unpacked(rows: np.ndarray, size: int) -> np.ndarray:
-    """One line of ``size`` numbers per phrase."""
-    halves = np.stack([rows >> HALF, rows & np.uint64(0xFFFFFFFF)], 1).reshape(2 * len(rows), rows.shape[1])
-    return halves[:size].T.astype(np.int64)
+    """The phrases of ``size`` word numbers starting at ``at``, one per column."""
+    return np.stack([ids[at + i] for i in range(size)])
 
 
 def _salt(rows: np.ndarray) -> np.ndarray:
@@ -145,16 +136,15 @@ def _places(first: np.ndarray) -> np.ndarray:
     return (first >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
 
-def phrase_starts(ids: np.ndarray, size: int, bitmap: np.ndarray | None) -> np.ndarray:
-    """Where phrases of ``size`` numbered words start whose parts one word shorter are all in ``bitmap``."""
+def phrase_starts(ids: np.ndarray, size: int, bitmap: np.ndarray) -> np.ndarray:
+    """Where phrases of ``size`` words start whose parts one word shorter are both in ``bitmap``; 0 in ``ids`` is a break."""
     shorter = size - 1
     whole = np.ones(max(len(ids) - shorter + 1, 0), bool)
     for i in range(shorter):
         whole &= ids[i:len(whole) + i] > 0
-    if bitmap is not None:
-        at = np.flatnonzero(whole)
-        places = _places(permuted(packed(ids, at, shorter))[0])
-        whole[at] = bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0
+    at = np.flatnonzero(whole)
+    places = _places(permuted(packed(ids, at, shorter))[0])
+    whole[at] = bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0
     return np.flatnonzero(whole[:-1] & whole[1:])
 
 
@@ -165,70 +155,81 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """Texts of a task and language as blocks: the distinct words with their counts, and all words as places in that list (from 1; 0 breaks)."""
+BLOCK = pa.schema([("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("numbers", pa.binary()), ("lang", pa.string()),
+                   ("stream", pa.binary())])
 
-    def block(number, lang, numbers, parts):
-        stream = np.concatenate(parts)
-        words = [w.decode() for w in numbers if w != BREAK]
-        return {"block": number, "lang": lang, "words": words, "counts": np.bincount(stream, minlength=len(words) + 1)[1:].tolist(),
-                "stream": stream.tobytes()}
 
-    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.string())),
-                        ("counts", pa.list_(pa.int64())), ("stream", pa.binary())])
+def _blocks(rows: DataFrame, seed: int) -> DataFrame:
+    """Texts of a task and language as blocks: the distinct words with counts and numbers, and all words as places in that list.
+
+    Places count from 1, and 0 is a break.
+    """
+
+    def block(lang, places, parts):
+        stream = np.concatenate(parts)
+        words = [w for w in places if w != BREAK]
+        start = lang.encode() + BREAK
+        numbers = np.array([0, *(xxhash.xxh3_64_intdigest(start + w, seed) or 1 for w in words)], np.uint64)
+        counts = np.bincount(stream, minlength=len(words) + 1)[1:]
+        return pa.RecordBatch.from_pylist([{"words": [w.decode() for w in words], "counts": counts, "numbers": numbers.tobytes(),
+                                            "lang": lang, "stream": stream.tobytes()}], BLOCK)
 
     def read(batches):
-        number, size, held = TaskContext.get().partitionId() << 32, 0, {}
+        size, held = 0, {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 if lang not in held:
-                    numbers = defaultdict(None, {BREAK: 0})
-                    numbers.default_factory = numbers.__len__
-                    held[lang] = numbers, []
+                    places = defaultdict(None, {BREAK: 0})
+                    places.default_factory = places.__len__
+                    held[lang] = places, []
                 words = words_of(text.as_py()) + [BREAK]
                 held[lang][1].append(np.fromiter(map(held[lang][0].__getitem__, words), np.int32, len(words)))
                 size += len(words)
                 if size >= BLOCK_WORDS:
-                    for lang_held in held.items():
-                        yield pa.RecordBatch.from_pylist([block(number, lang_held[0], *lang_held[1])], schema)
-                        number += 1
+                    yield from (block(name, *found) for name, found in held.items())
                     size, held = 0, {}
-        for lang_held in held.items():
-            yield pa.RecordBatch.from_pylist([block(number, lang_held[0], *lang_held[1])], schema)
-            number += 1
+        yield from (block(name, *found) for name, found in held.items())
 
-    return rows.mapInArrow(read, "block bigint, lang string, words array<string>, counts array<bigint>, stream binary")
+    return rows.mapInArrow(read, "words array<string>, counts array<bigint>, numbers binary, lang string, stream binary")
 
 
-def _numbered_streams(blocks: DataFrame, words: DataFrame) -> DataFrame:
-    """The blocks' words as the numbers in ``words`` (``id``), with 0 for breaks and for all other words."""
-    listed = blocks.select("block", "lang", F.posexplode("words").alias("place", "word"))
-    known = listed.join(words, ["lang", "word"]).groupBy("block").agg(
-        F.collect_list("place").alias("places"), F.collect_list("id").alias("ids"))
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _listed(numbers: pa.Array) -> pa.Array:
+    """The word numbers of blocks, without the break's."""
+    return pa.array([np.frombuffer(n.as_py(), np.int64)[1:] for n in numbers], pa.list_(pa.int64()))
+
+
+@F.arrow_udf(T.LongType())
+def _place(number: pa.Array) -> pa.Array:
+    """The bit that stands for a word."""
+    return pa.array(_places(permuted(number.to_numpy().view(np.uint64)[None])[0]), pa.int64())
 
-    def number(batches):
-        for batch in batches:
-            streams = []
-            for stream, places, ids in zip(*[batch.column(c) for c in ("stream", "places", "ids")]):
-                stream = np.frombuffer(stream.as_py(), np.int32)
-                table = np.zeros(stream.max() + 1, np.uint32)
-                table[places.values.to_numpy() + 1] = ids.values.to_numpy()
-                streams.append(table[stream].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(streams, pa.binary())], names=["ids"])
 
-    return blocks.select("block", "stream").join(known, "block").select("stream", "places", "ids").mapInArrow(number, "ids binary")
+def _counted_words(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks of ``rows``, and every word with its number ``id`` and count ``f``; hashes anew if two words share a number."""
+    seed = 0
+    while True:
+        blocks = _stored(_blocks(rows, seed), "phrase-blocks")
+        listed = blocks.select("lang", F.explode(F.arrays_zip("words", "counts", _listed("numbers").alias("ids"))).alias("w"))
+        word = F.struct("lang", F.col("w.words").alias("word"))
+        words = listed.groupBy(F.col("w.ids").alias("id")).agg(
+            F.min(word).alias("word"), F.max(word).alias("last"), F.sum("w.counts").alias("f"))
+        words = words.select("id", "word.*", "f", (F.col("word") != F.col("last")).alias("shared")).checkpoint()
+        if words.where("shared").isEmpty():
+            return blocks, words.drop("shared")
+        seed += 1
 
 
 FILTER = "n int, quotients binary, remainders binary, rest binary, counts binary"
 
 
-def _frequent_phrases(streams: DataFrame, size: int, bitmap: np.ndarray | None, range_bits: int, least: int) -> DataFrame:
+def _frequent_phrases(blocks: DataFrame, size: int, bitmap: np.ndarray, range_bits: int, least: int) -> DataFrame:
     """``ids``, ``f`` and ``place`` (in the bitmap) of the phrases of ``size`` words that occur ``least`` times."""
 
     def count(batches):
         for batch in batches:
-            for stream in batch.column("ids"):
-                ids = np.frombuffer(stream.as_py(), np.uint32)
+            for stream, numbers in zip(batch.column("stream"), batch.column("numbers")):
+                ids = np.frombuffer(numbers.as_py(), np.uint64)[np.frombuffer(stream.as_py(), np.int32)]
                 rows, counts = counted(permuted(packed(ids, phrase_starts(ids, size, bitmap), size)))
                 parts = (rows[0] >> np.uint64(64 - range_bits)).astype(np.int64) if range_bits else np.zeros(rows.shape[1], np.int64)
                 starts = np.flatnonzero(np.diff(parts, prepend=-1))
@@ -241,10 +242,10 @@ def _frequent_phrases(streams: DataFrame, size: int, bitmap: np.ndarray | None,
         found = [from_filter(f, f["part"], range_bits) for f in filters.to_pylist()]
         rows, counts = counted(np.concatenate([r for r, _ in found], axis=1), np.concatenate([c for _, c in found]))
         rows, counts = rows[:, counts >= least], counts[counts >= least]
-        ids = pa.FixedSizeListArray.from_arrays(pa.array(unpacked(restored(rows), size).ravel()), size)
+        ids = pa.FixedSizeListArray.from_arrays(pa.array(restored(rows).T.ravel().view(np.int64)), size)
         return pa.table({"ids": ids.cast(pa.list_(pa.int64())), "f": counts, "place": _places(rows[0])})
 
-    return streams.mapInArrow(count, "part int, " + FILTER).groupBy("part").applyInArrow(
+    return blocks.select("stream", "numbers").mapInArrow(count, "part int, " + FILTER).groupBy("part").applyInArrow(
         merge, "ids array<bigint>, f bigint, place bigint")
 
 
@@ -268,21 +269,17 @@ def collocations(df: DataFrame, least: int = LEAST_COUNT, top: int = 2000, text:
     as ``und``; null and empty texts and empty tables add nothing.
     """
     rows = df.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), whole_text(F.col(f"`{text}`")).alias("text"))
-    blocks = _stored(_blocks(rows), "phrase-blocks")
-    total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    totals = blocks.groupBy("lang").agg(F.sum(total).alias("n")).checkpoint()
-    words = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("word")) \
-        .agg(F.sum("w.counts").alias("f")).where(F.col("f") >= least)
-    words = global_position(words, [F.col("lang").asc(), F.col("word").asc()], "id").checkpoint()
-    streams = _stored(_numbered_streams(blocks, words.select("lang", "word", "id")), "phrase-numbers")
+    checkpoint_root(df.sparkSession)
+    blocks, words = _counted_words(rows)
+    totals = words.groupBy("lang").agg(F.sum("f").alias("n")).checkpoint()
+    words = words.where(F.col("f") >= least)
 
     n = totals.agg(F.sum("n")).first()[0] or 0
     range_bits = (n // RANGE_PHRASES).bit_length()
-    levels, bitmap = [], None
+    levels = []
     for size in range(2, LONGEST + 1):
-        levels.append(_frequent_phrases(streams, size, bitmap, range_bits, least).checkpoint())
-        if size < LONGEST:
-            bitmap = _bitmap(levels[-1])
+        shorter = levels[-1] if levels else words.select(_place("id").alias("place"))
+        levels.append(_frequent_phrases(blocks, size, _bitmap(shorter), range_bits, least).checkpoint())
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)
