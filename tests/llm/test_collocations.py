@@ -46,7 +46,7 @@ def texts():
     return [*rows, (None, "en", None, None), ("", None, None, None), ("only one", "fr", None, None)]
 
 
-@pytest.mark.parametrize("settings", [{}, {"BLOCK_WORDS": 50, "RANGE_PHRASES": 40}])
+@pytest.mark.parametrize("settings", [{}, {"BLOCK_WORDS": 50, "RANGE_PHRASES": 40, "HELD_PHRASES": 30}])
 def test_equals_a_full_count(spark, monkeypatch, texts, settings):
     for name, value in settings.items():
         monkeypatch.setattr(C, name, value)

@@ -25,8 +25,9 @@ from verdant.session import checkpoint_root, work_path
 
 LONGEST = 5
 LEAST_COUNT = 100
-#: Words in a block, counted on its own; phrases in a merged range, about.
+#: Words in a block, phrases that a task merges before it hands them on, and phrases in a merged range, about.
 BLOCK_WORDS = 1_000_000
+HELD_PHRASES = 3_000_000
 RANGE_PHRASES = 4_000_000
 BITMAP_BITS = 26
 
@@ -211,12 +212,9 @@ def _counted_words(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     while True:
         blocks = _stored(_blocks(rows, seed), "phrase-blocks")
         listed = blocks.select("lang", F.explode(F.arrays_zip("words", "counts", _listed("numbers").alias("ids"))).alias("w"))
-        word = F.struct("lang", F.col("w.words").alias("word"))
-        words = listed.groupBy(F.col("w.ids").alias("id")).agg(
-            F.min(word).alias("word"), F.max(word).alias("last"), F.sum("w.counts").alias("f"))
-        words = words.select("id", "word.*", "f", (F.col("word") != F.col("last")).alias("shared")).checkpoint()
-        if words.where("shared").isEmpty():
-            return blocks, words.drop("shared")
+        words = listed.groupBy(F.col("w.ids").alias("id"), "lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f")).checkpoint()
+        if words.groupBy("id").count().where("count > 1").isEmpty():
+            return blocks, words
         seed += 1
 
 
@@ -226,21 +224,31 @@ FILTER = "n int, quotients binary, remainders binary, rest binary, counts binary
 def _frequent_phrases(blocks: DataFrame, size: int, bitmap: np.ndarray, range_bits: int, least: int) -> DataFrame:
     """``ids``, ``f`` and ``place`` (in the bitmap) of the phrases of ``size`` words that occur ``least`` times."""
 
+    def merged(found: list) -> tuple[np.ndarray, np.ndarray]:
+        return counted(np.concatenate([r for r, _ in found], axis=1), np.concatenate([c for _, c in found]))
+
+    def filters(found: list) -> pa.RecordBatch:
+        rows, counts = merged(found)
+        parts = (rows[0] >> np.uint64(64 - range_bits)).astype(np.int64) if range_bits else np.zeros(rows.shape[1], np.int64)
+        starts = np.flatnonzero(np.diff(parts, prepend=-1))
+        return pa.RecordBatch.from_pylist(
+            [{"part": int(parts[a]), **to_filter(rows[:, a:b], counts[a:b], range_bits)} for a, b in zip(starts, [*starts[1:], len(parts)])],
+            pa.schema([("part", pa.int32()), ("n", pa.int32()), *[(c, pa.binary()) for c in ("quotients", "remainders", "rest", "counts")]]))
+
     def count(batches):
+        held = []
         for batch in batches:
             for stream, numbers in zip(batch.column("stream"), batch.column("numbers")):
                 ids = np.frombuffer(numbers.as_py(), np.uint64)[np.frombuffer(stream.as_py(), np.int32)]
-                rows, counts = counted(permuted(packed(ids, phrase_starts(ids, size, bitmap), size)))
-                parts = (rows[0] >> np.uint64(64 - range_bits)).astype(np.int64) if range_bits else np.zeros(rows.shape[1], np.int64)
-                starts = np.flatnonzero(np.diff(parts, prepend=-1))
-                filters = [{"part": int(parts[a]), **to_filter(rows[:, a:b], counts[a:b], range_bits)}
-                           for a, b in zip(starts, [*starts[1:], len(parts)])]
-                yield pa.RecordBatch.from_pylist(filters, pa.schema([
-                    ("part", pa.int32()), ("n", pa.int32()), *[(c, pa.binary()) for c in ("quotients", "remainders", "rest", "counts")]]))
-
-    def merge(filters: pa.Table) -> pa.Table:
-        found = [from_filter(f, f["part"], range_bits) for f in filters.to_pylist()]
-        rows, counts = counted(np.concatenate([r for r, _ in found], axis=1), np.concatenate([c for _, c in found]))
+                held.append(counted(permuted(packed(ids, phrase_starts(ids, size, bitmap), size))))
+                if sum(len(c) for _, c in held) >= HELD_PHRASES:
+                    yield filters(held)
+                    held = []
+        if held:
+            yield filters(held)
+
+    def merge(table: pa.Table) -> pa.Table:
+        rows, counts = merged([from_filter(f, f["part"], range_bits) for f in table.to_pylist()])
         rows, counts = rows[:, counts >= least], counts[counts >= least]
         ids = pa.FixedSizeListArray.from_arrays(pa.array(restored(rows).T.ravel().view(np.int64)), size)
         return pa.table({"ids": ids.cast(pa.list_(pa.int64())), "f": counts, "place": _places(rows[0])})
