@@ -79,17 +79,10 @@ def test_phrases_that_share_their_first_number_stay_apart():
 def test_words_that_share_a_number_are_hashed_anew(spark, monkeypatch, texts):
     """The first seed gives made-up numbers of four bits, so that words collide."""
     rows = spark.createDataFrame(texts, SCHEMA).na.fill("").select("lang", "text")
-    blocks, seeds = C._blocks, []
-
-    def narrow(rows, seed):
-        seeds.append(seed)
-        found = blocks(rows, seed)
-        short = F.udf(lambda n: (np.frombuffer(n, np.uint64) % 16).tobytes(), "binary")
-        return found.withColumn("numbers", short("numbers")).select(found.columns) if seed == 0 else found
-
-    monkeypatch.setattr(C, "_blocks", narrow)
-    _, words = C._counted_words(rows)
-    assert seeds == [0, 1] and words.count() == words.select("lang", "word").distinct().count() > 16
+    number, narrow = C._number, iter([16])
+    monkeypatch.setattr(C, "_number", lambda *columns: number(*columns) % F.lit(next(narrow, 1 << 62)))
+    words, seed = C._counted_words(C._blocks(rows))
+    assert seed == 1 and words.count() == words.select("lang", "word").distinct().count() > 16
 
 
 def test_empty_table(spark):

@@ -149,6 +149,17 @@ def phrase_starts(ids: np.ndarray, size: int, bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(whole[:-1] & whole[1:])
 
 
+def number_of(lang: str, word: bytes, seed: int) -> int:
+    """The number of a word; 0 is left for breaks."""
+    return xxhash.xxh3_64_intdigest(lang.encode() + BREAK + word, seed) or 1
+
+
+def _numbers(lang: str, words: list[str], stream: bytes, seed: int) -> np.ndarray:
+    """A block's text as word numbers."""
+    numbers = np.array([0, *(number_of(lang, w.encode(), seed) for w in words)], np.uint64)
+    return numbers[_from_planes(stream, len(stream) // 4).astype(np.int64)]
+
+
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back."""
     path = work_path(df.sparkSession, purpose)
@@ -156,12 +167,11 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-BLOCK = pa.schema([("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("numbers", pa.binary()), ("lang", pa.string()),
-                   ("stream", pa.binary())])
+BLOCK = pa.schema([("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("lang", pa.string()), ("stream", pa.binary())])
 
 
-def _blocks(rows: DataFrame, seed: int) -> DataFrame:
-    """Texts of a task and language as blocks: the distinct words with counts and numbers, and all words as places in that list.
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Texts of a task and language as blocks: the distinct words with counts, and all words as places in that list.
 
     Places count from 1, and 0 is a break.
     """
@@ -169,11 +179,9 @@ def _blocks(rows: DataFrame, seed: int) -> DataFrame:
     def block(lang, places, parts):
         stream = np.concatenate(parts)
         words = [w for w in places if w != BREAK]
-        start = lang.encode() + BREAK
-        numbers = np.array([0, *(xxhash.xxh3_64_intdigest(start + w, seed) or 1 for w in words)], np.uint64)
         counts = np.bincount(stream, minlength=len(words) + 1)[1:]
-        return pa.RecordBatch.from_pylist([{"words": [w.decode() for w in words], "counts": counts, "numbers": numbers.tobytes(),
-                                            "lang": lang, "stream": stream.tobytes()}], BLOCK)
+        return pa.RecordBatch.from_pylist([{"words": [w.decode() for w in words], "counts": counts, "lang": lang,
+                                            "stream": _planes(stream, 4)}], BLOCK)
 
     def read(batches):
         size, held = 0, {}
@@ -191,13 +199,14 @@ def _blocks(rows: DataFrame, seed: int) -> DataFrame:
                     size, held = 0, {}
         yield from (block(name, *found) for name, found in held.items())
 
-    return rows.mapInArrow(read, "words array<string>, counts array<bigint>, numbers binary, lang string, stream binary")
+    return rows.mapInArrow(read, "words array<string>, counts array<bigint>, lang string, stream binary")
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _listed(numbers: pa.Array) -> pa.Array:
-    """The word numbers of blocks, without the break's."""
-    return pa.array([np.frombuffer(n.as_py(), np.int64)[1:] for n in numbers], pa.list_(pa.int64()))
+@F.arrow_udf(T.LongType())
+def _number(lang: pa.Array, word: pa.Array, seed: pa.Array) -> pa.Array:
+    """``number_of`` for columns."""
+    found = [number_of(*row) for row in zip(lang.to_pylist(), word.cast(pa.binary()).to_pylist(), seed.to_pylist())]
+    return pa.array(np.array(found, np.uint64).view(np.int64))
 
 
 @F.arrow_udf(T.LongType())
@@ -206,22 +215,22 @@ def _place(number: pa.Array) -> pa.Array:
     return pa.array(_places(permuted(number.to_numpy().view(np.uint64)[None])[0]), pa.int64())
 
 
-def _counted_words(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The blocks of ``rows``, and every word with its number ``id`` and count ``f``; hashes anew if two words share a number."""
+def _counted_words(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Every word of ``blocks`` with its number ``id`` and count ``f``, and the first seed that gives each word a number of its own."""
+    listed = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
+    counts = listed.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f")).checkpoint()
     seed = 0
     while True:
-        blocks = _stored(_blocks(rows, seed), "phrase-blocks")
-        listed = blocks.select("lang", F.explode(F.arrays_zip("words", "counts", _listed("numbers").alias("ids"))).alias("w"))
-        words = listed.groupBy(F.col("w.ids").alias("id"), "lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f")).checkpoint()
+        words = counts.select(_number("lang", "word", F.lit(seed)).alias("id"), "lang", "word", "f")
         if words.groupBy("id").count().where("count > 1").isEmpty():
-            return blocks, words
+            return words, seed
         seed += 1
 
 
 FILTER = "n int, quotients binary, remainders binary, rest binary, counts binary"
 
 
-def _frequent_phrases(blocks: DataFrame, size: int, bitmap: np.ndarray, range_bits: int, least: int) -> DataFrame:
+def _frequent_phrases(blocks: DataFrame, size: int, bitmap: np.ndarray, range_bits: int, least: int, seed: int) -> DataFrame:
     """``ids``, ``f`` and ``place`` (in the bitmap) of the phrases of ``size`` words that occur ``least`` times."""
 
     def merged(found: list) -> tuple[np.ndarray, np.ndarray]:
@@ -238,8 +247,8 @@ def _frequent_phrases(blocks: DataFrame, size: int, bitmap: np.ndarray, range_bi
     def count(batches):
         held = []
         for batch in batches:
-            for stream, numbers in zip(batch.column("stream"), batch.column("numbers")):
-                ids = np.frombuffer(numbers.as_py(), np.uint64)[np.frombuffer(stream.as_py(), np.int32)]
+            for columns in zip(*[batch.column(c) for c in ("lang", "words", "stream")]):
+                ids = _numbers(*[c.as_py() for c in columns], seed)
                 held.append(counted(permuted(packed(ids, phrase_starts(ids, size, bitmap), size))))
                 if sum(len(c) for _, c in held) >= HELD_PHRASES:
                     yield filters(held)
@@ -253,7 +262,7 @@ def _frequent_phrases(blocks: DataFrame, size: int, bitmap: np.ndarray, range_bi
         ids = pa.FixedSizeListArray.from_arrays(pa.array(restored(rows).T.ravel().view(np.int64)), size)
         return pa.table({"ids": ids.cast(pa.list_(pa.int64())), "f": counts, "place": _places(rows[0])})
 
-    return blocks.select("stream", "numbers").mapInArrow(count, "part int, " + FILTER).groupBy("part").applyInArrow(
+    return blocks.select("lang", "words", "stream").mapInArrow(count, "part int, " + FILTER).groupBy("part").applyInArrow(
         merge, "ids array<bigint>, f bigint, place bigint")
 
 
@@ -278,16 +287,17 @@ def collocations(df: DataFrame, least: int = LEAST_COUNT, top: int = 2000, text:
     """
     rows = df.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), whole_text(F.col(f"`{text}`")).alias("text"))
     checkpoint_root(df.sparkSession)
-    blocks, words = _counted_words(rows)
+    blocks = _stored(_blocks(rows), "phrase-blocks")
+    words, seed = _counted_words(blocks)
     totals = words.groupBy("lang").agg(F.sum("f").alias("n")).checkpoint()
-    words = words.where(F.col("f") >= least)
+    words = words.where(F.col("f") >= least).checkpoint()
 
     n = totals.agg(F.sum("n")).first()[0] or 0
     range_bits = (n // RANGE_PHRASES).bit_length()
     levels = []
     for size in range(2, LONGEST + 1):
         shorter = levels[-1] if levels else words.select(_place("id").alias("place"))
-        levels.append(_frequent_phrases(blocks, size, _bitmap(shorter), range_bits, least).checkpoint())
+        levels.append(_frequent_phrases(blocks, size, _bitmap(shorter), range_bits, least, seed).checkpoint())
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)
