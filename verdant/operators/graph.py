@@ -204,11 +204,18 @@ def origin_clusters(origin: DataFrame, km: float = 1.0) -> DataFrame:
     )
 
 
-def _text_key(c: str) -> Column:
-    key = F.lower(F.trim(F.col(c)))
+def text_key(c: Column) -> Column:
+    """Text without surrounding spaces, in lower case; null when nothing is left."""
+    key = F.lower(F.trim(c))
     return F.when(key != "", key)
 
 
+def person_keys(name: Column, email: Column, phone: Column) -> tuple[Column, Column]:
+    """Two keys, each of which is shared only by rows of one person: the email, and the phone's digits with the name."""
+    digits = F.regexp_replace(phone, "[^0-9]", "")
+    return text_key(email), F.concat(F.when(digits != "", digits), F.lit(" "), text_key(name))
+
+
 def botanist_identity_groups(botanist: DataFrame) -> DataFrame:
     """Botanist rows that are one person: ``id, group_id, size`` for every row.
 
@@ -217,11 +224,7 @@ def botanist_identity_groups(botanist: DataFrame) -> DataFrame:
     equal phone reduced to its digits (non-empty). Groups are the connected
     components; an unlinked row is a group of one.
     """
-    email = _text_key("botanist_email")
-    name = _text_key("botanist_name")
-    digits = F.regexp_replace(F.col("botanist_phone"), "[^0-9]", "")
-    phone = F.when(digits != "", digits)
-    name_phone = F.when(name.isNotNull() & phone.isNotNull(), F.struct(name.alias("n"), phone.alias("p")))
+    email, name_phone = person_keys(F.col("botanist_name"), F.col("botanist_email"), F.col("botanist_phone"))
     rows = botanist.select("id", "botanist_name", "botanist_email", "botanist_phone")
     links = (
         star_links(rows, "id", email)

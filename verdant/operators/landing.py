@@ -30,6 +30,13 @@ from verdant.operators.sequence import global_position, with_forward_fill
 
 REQUIRED_KEYS = ("plant_id", "temperature", "soil_moisture", "recording_taken")
 
+#: The payload fields that ``flatten`` reads for a clean reading.
+READ_PATHS = (
+    *REQUIRED_KEYS, "name", "last_watered", "scientific_name", "images.original_url",
+    "origin_location.latitude", "origin_location.longitude", "origin_location.city", "origin_location.country",
+    "botanist.name", "botanist.email", "botanist.phone",
+)
+
 NOT_FOUND = "404 Not Found"
 REQUEST_EXCEPTION = "Request Exception"
 

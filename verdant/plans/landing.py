@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from verdant.operators import drift
 from verdant.operators import landing as G
 from verdant.session import work_path
 from verdant.sources.store import read_responses
@@ -54,3 +55,8 @@ def endpoint_availability(spark: SparkSession, root: str) -> DataFrame:
 def miss_run_cutoff(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Per poll, the successes a sweep stopping after ``n`` misses returns."""
     return G.miss_run_cutoff(G.response_classify(read_responses(spark, root)), n)
+
+
+def payload_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and type that payloads ever held, how often and when."""
+    return drift.payload_drift(read_responses(spark, root))
