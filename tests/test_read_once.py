@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from verdant import schemas
 from verdant.operators import landing as G
+from verdant.operators import normalise as N
 
 
 def parses(df) -> int:
@@ -11,8 +14,28 @@ def parses(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("end of body")
 
 
+def counted(spark, rows: list[tuple]):
+    """Botanist names as they arrive, and a counter of the rows computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(_):
+        seen.add(1)
+        return True
+
+    arrived = spark.createDataFrame(rows, "poll_id bigint, endpoint_id bigint, botanist_name string")
+    return arrived.where(F.udf(look, "boolean").asNondeterministic()("botanist_name")), seen
+
+
 def test_each_body_is_parsed_once(spark):
     responses = spark.createDataFrame([], schemas.POLL_RESPONSE)
     for read in (G.clean_readings, G.rejected_payloads, G.cleaning_counts, G.response_classify, G.endpoint_availability):
         # The text that marks a body's end stands once in the parsing and once in the check of it.
         assert parses(read(responses)) == 2, read.__name__
+
+
+def test_candidates_are_computed_once_for_a_lookup(spark):
+    incoming, seen = counted(spark, [(1, 1, "Ada"), (1, 2, None), (2, 2, "Cy")])
+    stored = spark.createDataFrame([(7, "Ada"), (5, "Ada"), (6, None)], "id bigint, botanist_name string")
+    found = N.key_lookup(incoming, stored, ["botanist_name"]).select("botanist_name", "id").collect()
+    assert {tuple(r) for r in found} == {("Ada", 5), (None, 6), ("Cy", None)}
+    assert seen.value == 3
