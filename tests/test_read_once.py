@@ -33,6 +33,14 @@ def test_each_body_is_parsed_once(spark):
         assert parses(read(responses)) == 2, read.__name__
 
 
+def test_incoming_rows_are_computed_once_for_an_insert(spark):
+    incoming, seen = counted(spark, [(1, 1, "Ada"), (1, 2, "Bo"), (2, 1, "Ada"), (2, 2, "Cy")])
+    stored = spark.createDataFrame([(7, "Bo")], "id bigint, botanist_name string")
+    resolved = N.insert_if_absent(incoming, stored, ["botanist_name"])
+    assert sorted(resolved.select("id", "botanist_name", "_new").collect()) == [(7, "Bo", False), (8, "Ada", True), (9, "Cy", True)]
+    assert seen.value == 4
+
+
 def test_candidates_are_computed_once_for_a_lookup(spark):
     incoming, seen = counted(spark, [(1, 1, "Ada"), (1, 2, None), (2, 2, "Cy")])
     stored = spark.createDataFrame([(7, "Ada"), (5, "Ada"), (6, None)], "id bigint, botanist_name string")
