@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from verdant import schemas
 from verdant.operators import landing as G
 from verdant.operators import normalise as N
+from verdant.plans import ingest
+from verdant.sinks.store import create_empty_store
+from verdant.sources.store import table_path
 
 
 def parses(df) -> int:
@@ -47,3 +50,12 @@ def test_candidates_are_computed_once_for_a_lookup(spark):
     found = N.key_lookup(incoming, stored, ["botanist_name"]).select("botanist_name", "id").collect()
     assert {tuple(r) for r in found} == {("Ada", 5), (None, 6), ("Cy", None)}
     assert seen.value == 3
+
+
+def test_arrivals_are_computed_once_for_numbering(spark, scratch_dir, monkeypatch):
+    root = create_empty_store(spark, f"{scratch_dir}/numbered")
+    spark.createDataFrame([], schemas.POLL_RESPONSE).write.parquet(table_path(root, "poll_response"))
+    incoming, seen = counted(spark, [(2, 1, "Ada"), (1, 2, "Bo"), (1, 1, "Cy")])
+    monkeypatch.setattr(ingest.G, "clean_readings", lambda responses: incoming)
+    assert sorted(ingest.surrogate_ids(spark, root).collect()) == [(1, 1, 1), (1, 2, 2), (2, 1, 3)]
+    assert seen.value == 3
