@@ -59,3 +59,10 @@ def test_arrivals_are_computed_once_for_numbering(spark, scratch_dir, monkeypatc
     monkeypatch.setattr(ingest.G, "clean_readings", lambda responses: incoming)
     assert sorted(ingest.surrogate_ids(spark, root).collect()) == [(1, 1, 1), (1, 2, 2), (2, 1, 3)]
     assert seen.value == 3
+
+
+def test_selected_fields_are_computed_once_for_later_expressions(spark):
+    rows = spark.range(3).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"))
+    used = G.select_once(rows, "digest").where("digest LIKE '%a%'").select(F.reverse("digest"), F.length("digest"))
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == 1
+    assert used.count() == 3
