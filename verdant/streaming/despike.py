@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions import ntz_literal
-from verdant.operators.landing import clean_rows
+from verdant.operators.landing import clean_rows, select_once
 from verdant.operators.live import SERIES_METRICS, SPIKE_LIMIT
 from verdant.operators.sequence import with_previous
 from verdant.streaming.sinks import for_each_batch, read_snapshot, replace_snapshot, run_to_end, version_number, version_path
@@ -73,7 +73,8 @@ def despike_stream(spark: SparkSession, landing: str, root: str, checkpoint: str
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = version_number(spark, root, checkpoint, batch_id)
-        timed = clean_rows(batch, extra=("fetched_at",)).where("plant_id IS NOT NULL AND reading_taken IS NOT NULL").select(
+        clean = select_once(clean_rows(batch, extra=("fetched_at",)), "fetched_at", "poll_id", "endpoint_id", "plant_id", "reading_taken", metric)
+        timed = clean.where("plant_id IS NOT NULL AND reading_taken IS NOT NULL").select(
             "poll_id", "endpoint_id", "plant_id", "reading_taken", F.col(metric).alias("value"),
             event_time(F.col("reading_taken")).cast("timestamp_ntz").alias("_event"), F.to_date("reading_taken").alias("day")).persist()
         timed.drop("_event").write.mode("overwrite").partitionBy("day").parquet(version_path(f"{root}/arrived", version))
