@@ -36,6 +36,12 @@ def test_each_body_is_parsed_once(spark):
         assert parses(read(responses)) == 2, read.__name__
 
 
+def test_the_fields_of_a_body_are_found_in_one_pass(spark):
+    plan = G.clean_readings(spark.createDataFrame([], schemas.POLL_RESPONSE))._jdf.queryExecution().optimizedPlan().toString()
+    # The check of the body's end, the body itself, whether it is an object, and all its fields at once.
+    assert plan.count("variant_get(_v#") == 4
+
+
 def test_incoming_rows_are_computed_once_for_an_insert(spark):
     incoming, seen = counted(spark, [(1, 1, "Ada"), (1, 2, "Bo"), (2, 1, "Ada"), (2, 2, "Cy")])
     stored = spark.createDataFrame([(7, "Bo")], "id bigint, botanist_name string")

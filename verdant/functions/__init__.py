@@ -13,6 +13,7 @@ from verdant.functions.expressions import (
     plant_label,
     scientific_name_of,
     second_floor,
+    text_of,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "plant_label",
     "scientific_name_of",
     "second_floor",
+    "text_of",
 ]
