@@ -25,7 +25,7 @@ from verdant.operators.landing import clean_rows, select_once
 from verdant.operators.live import SERIES_METRICS, SPIKE_LIMIT
 from verdant.operators.sequence import with_previous
 from verdant.streaming.sinks import for_each_batch, read_snapshot, replace_snapshot, run_to_end, version_number, version_path
-from verdant.streaming.sources import event_time, response_stream
+from verdant.streaming.sources import event_time, response_stream, spread
 
 ORDER = ["reading_taken", "poll_id", "endpoint_id"]
 RAW = "poll_id bigint, endpoint_id bigint, plant_id bigint, reading_taken timestamp_ntz, value double"
@@ -94,7 +94,7 @@ def despike_stream(spark: SparkSession, landing: str, root: str, checkpoint: str
         # Written last: until then, a replay starts from the old mark.
         replace_snapshot(spark.createDataFrame([(until,)], MARK), version, f"{root}/mark")
 
-    run_to_end(response_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
+    run_to_end(spread(response_stream(spark, landing, files_per_trigger)).writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
 
 
 def read_despiked(spark: SparkSession, root: str, limit: float = SPIKE_LIMIT, ended: bool = False) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from verdant.operators.landing import clean_rows
 from verdant.operators.live import OVERDUE_HOURS
 from verdant.streaming.sinks import for_each_batch, read_snapshot, replace_snapshot, run_to_end, version_number
-from verdant.streaming.sources import response_stream
+from verdant.streaming.sources import response_stream, spread
 
 NAMES = ("english_name", "botanist_name", "botanist_email")
 _KNOWN = "struct<unwatered:boolean,last_watered:timestamp_ntz,poll_id:bigint,endpoint_id:bigint,value:string>"
@@ -75,7 +75,7 @@ def overdue_alerts_stream(spark: SparkSession, landing: str, root: str, checkpoi
         replace_snapshot(overdue(state, clock, hours), version, f"{root}/alerts")
         batch.unpersist()
 
-    run_to_end(response_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
+    run_to_end(spread(response_stream(spark, landing, files_per_trigger)).writeStream.foreachBatch(for_each_batch(apply)), checkpoint)
 
 
 def read_overdue_alerts(spark: SparkSession, root: str) -> DataFrame:
