@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.test_store_safety import empty_archive
 from verdant import schemas
+from verdant.operators import landing
 from verdant.operators.sequence import with_ewma
 from verdant.plans import ingest, merge, schedule
 from verdant.session import use_utc, work_path
@@ -69,6 +70,20 @@ def test_loading_by_first_column_ignores_the_others(spark):
     assert ingest.ingest(spark, responses, store, "all", match="first").count() == 0
 
 
+def test_a_load_parses_its_bodies_once_and_quarantines_the_rest(spark, monkeypatch):
+    store, parsed = new_store(spark), []
+    parse = landing.parse_bodies
+    monkeypatch.setattr(landing, "parse_bodies", lambda responses: parsed.append(1) or parse(responses))
+    responses = landed(spark, [(1, 1, 10, payload(1, "2026-04-10 08:00:00")), (1, 2, 10, "no JSON"),
+                               (2, 1, 10, payload(1, "2026-04-10 09:00:00", -1.0))])
+    added = ingest.load_batch(spark, responses, store, "all")
+    assert len(parsed) == 1
+    assert {name: rows.count() for name, rows in added.items()} == {**dict.fromkeys(schemas.STORE_TABLES, 1), "photo": 0}
+    rejected = spark.read.parquet(f"{store}/_quarantine/all")
+    assert {(r.poll_id, r.endpoint_id, r.reason) for r in rejected.collect()} == {(1, 2, "invalid_json"), (2, 1, "bad_moisture")}
+    assert rejected.where("poll_id = 1").first().body == "no JSON"
+
+
 def test_days_of_ingest_and_archive_keep_every_reading_under_its_own_id(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS rotation")
     store, archived = new_store(spark), empty_archive(spark)

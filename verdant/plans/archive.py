@@ -23,7 +23,7 @@ from verdant.functions import date_parts
 from verdant.operators.archive import archive_high_water
 from verdant.operators.summary import daily_summary
 from verdant.plans import SAMPLE_AS_OF
-from verdant.session import use_utc, work_path
+from verdant.session import staged, use_utc, work_path
 from verdant.sinks.store import (
     overwrite_partitions,
     path_exists,
@@ -83,13 +83,6 @@ def merge_days(hot: DataFrame, archived: DataFrame, days: DataFrame) -> DataFram
     return merged.select("id", *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS], *PARTS)
 
 
-def _stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh staging folder and read it back."""
-    path = work_path(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def write_days(hot: DataFrame, archive_path: str, days: DataFrame) -> DataFrame:
     """Rebuild the archive partitions of ``days``; return the staged rows written."""
     spark = hot.sparkSession
@@ -98,17 +91,17 @@ def write_days(hot: DataFrame, archive_path: str, days: DataFrame) -> DataFrame:
         if path_exists(spark, archive_path)
         else spark.createDataFrame([], schemas.ARCHIVED_READING)
     )
-    staged = _stage(merge_days(hot, archived, days), "archive-days")
-    overwrite_partitions(staged, archive_path)
-    return staged
+    merged = staged(merge_days(hot, archived, days), "archive-days")
+    overwrite_partitions(merged, archive_path)
+    return merged
 
 
 def write_summaries(rows: DataFrame, summary_path: str) -> DataFrame:
     """Summaries of ``rows`` into the summary archive, by the day of ``date``."""
     summary = _with_parts(daily_summary(rows, dedupe_ids=True), "date")
-    staged = _stage(summary, "summary-days")
-    overwrite_partitions(staged, summary_path)
-    return staged
+    written = staged(summary, "summary-days")
+    overwrite_partitions(written, summary_path)
+    return written
 
 
 def reading_archive(spark: SparkSession, root: str, archive_root: str) -> DataFrame:
@@ -195,7 +188,7 @@ def not_archived(rows: DataFrame, archived: DataFrame) -> DataFrame:
     files rule these out unread.
     """
     dated = _with_parts(rows, "reading_taken")
-    unsure = _stage(rows.join(archived.where(in_days(dated)).select("id"), "id", "left_anti"), "not-in-own-day")
+    unsure = staged(rows.join(archived.where(in_days(dated)).select("id"), "id", "left_anti"), "not-in-own-day")
     first, last = (F.lit(i).cast("long") for i in unsure.agg(F.min("id"), F.max("id")).first())
     return unsure.join(archived.where(F.col("id").between(first, last)).select("id"), "id", "left_anti")
 
@@ -219,7 +212,7 @@ def purge_archived(spark: SparkSession, hot_root: str, archive_root: str) -> tup
     mark = archive_high_water(newest_day(archived)).select("high_water")
     old = hot.where(F.col("reading_taken").isNotNull()).crossJoin(F.broadcast(mark)).where(
         F.col("reading_taken") < F.col("high_water")).select(*READING_COLUMNS)
-    deleted = _stage(old.join(not_archived(old, archived).select("id"), "id", "left_anti"), "purged")
+    deleted = staged(old.join(not_archived(old, archived).select("id"), "id", "left_anti"), "purged")
     survivors = hot.join(deleted.select("id"), "id", "left_anti")
     remember_last_id(hot, hot_root, "reading")
     replace_table(survivors, hot_path)
@@ -241,8 +234,8 @@ def rearchive_day(spark: SparkSession, hot_root: str, archive_root: str, day="20
     use_utc(spark)
     d = _day(day)
     days = spark.createDataFrame([(d.year, d.month, d.day)], "year int, month int, day int")
-    staged = write_days(read_table(spark, hot_root, "reading"), table_path(archive_root, "archived_reading"), days)
-    write_summaries(staged, table_path(archive_root, "summary"))
+    written = write_days(read_table(spark, hot_root, "reading"), table_path(archive_root, "archived_reading"), days)
+    write_summaries(written, table_path(archive_root, "summary"))
     return read_archive(spark, archive_root).where(
         (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
     )
@@ -268,9 +261,9 @@ def archive_job(spark: SparkSession, store_root: str, archive_root: str, as_of=S
         hot = read_table(spark, store_root, "reading")
         closed = hot.where(F.col("reading_taken").isNotNull() & (F.to_date("reading_taken") < F.lit(cutoff)))
         pending = not_archived(closed, read_archive(spark, archive_root))
-        days = _stage(_with_parts(pending, "reading_taken").select(*PARTS).distinct(), "archive-plan")
-        staged = write_days(hot, archive_path, days)
-        summaries = write_summaries(staged, summary_path)
+        days = staged(_with_parts(pending, "reading_taken").select(*PARTS).distinct(), "archive-plan")
+        rebuilt = write_days(hot, archive_path, days)
+        summaries = write_summaries(rebuilt, summary_path)
         dimension_snapshot(spark, store_root, archive_root)
         register_archive(spark, archive_path, "archived_reading", database=database)
         register_archive(spark, summary_path, "summary", schemas.ARCHIVED_SUMMARY, database)
