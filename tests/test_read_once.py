@@ -38,8 +38,8 @@ def test_each_body_is_parsed_once(spark):
 
 def test_the_fields_of_a_body_are_found_in_one_pass(spark):
     plan = G.clean_readings(spark.createDataFrame([], schemas.POLL_RESPONSE))._jdf.queryExecution().optimizedPlan().toString()
-    # The check of the body's end, the body itself, whether it is an object, and all its fields at once.
-    assert plan.count("variant_get(_v#") == 4
+    # The check of the body's end, whether it is an object, and all its fields at once. The body itself is not copied.
+    assert plan.count("variant_get(_v#") == 3
 
 
 def test_incoming_rows_are_computed_once_for_an_insert(spark):

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from verdant.functions import json_text
 from verdant.operators.graph import botanist_identity_groups, person_keys, text_key
-from verdant.operators.landing import parse_bodies
+from verdant.operators.landing import BODY, parse_bodies
 
 PERSONAL = ("botanist_name", "botanist_email", "botanist_phone")
 
@@ -68,7 +68,7 @@ def responses_of(responses: DataFrame, person: Person) -> DataFrame:
     ``erased`` is 'object' where a JSON object's botanist is the person, and 'body' where any other body mentions them.
     """
     v = F.col("_v")
-    texts = {key: json_text(v, f"botanist.{key}") for key in ("name", "email", "phone")}
+    texts = {key: json_text(v, f"{BODY}.botanist.{key}") for key in ("name", "email", "phone")}
     mentioned = ~F.col("is_object") & person.is_mentioned_in(F.col("body"))
     read = parse_bodies(responses).select("poll_id", "endpoint_id", "is_object", F.struct(
         *[text.alias(key) for key, text in texts.items()]).alias("botanist"), mentioned.alias("mentioned"))
