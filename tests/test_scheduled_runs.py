@@ -84,6 +84,15 @@ def test_a_load_parses_its_bodies_once_and_quarantines_the_rest(spark, monkeypat
     assert rejected.where("poll_id = 1").first().body == "no JSON"
 
 
+def test_a_poll_parses_its_bodies_once(spark, monkeypatch):
+    parsed, parse = [], landing.parse_bodies
+    monkeypatch.setattr(landing, "parse_bodies", lambda responses: parsed.append(1) or parse(responses))
+    urls = spark.createDataFrame([(1, payload(1, "2026-04-10 08:00:00")), (2, "no JSON")], "endpoint_id long, url string")
+    report = schedule.run_poll(spark, urls, new_store(spark), 1, transport=lambda url, timeout: (200, url))
+    assert (report.asked, report.kept, report.readings_added) == (2, 1, 1)
+    assert len(parsed) == 1
+
+
 def test_days_of_ingest_and_archive_keep_every_reading_under_its_own_id(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS rotation")
     store, archived = new_store(spark), empty_archive(spark)
